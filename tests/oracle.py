@@ -59,8 +59,21 @@ def assert_rows_match(actual: list[tuple], expected: list[tuple], ordered: bool
         assert len(g) == len(w) and all(_same(x, y, rel) for x, y in zip(g, w)), f"row {i}: {g} != {w}"
 
 
-def assert_matches_sql(df, root: str, sql: str, ordered: bool = False, rel: float = 1e-9):
-    actual = [tuple(r) for r in df.collect()]
-    expected = duck_rows(root, sql)
+def canonical_json(text):
+    """JSON text compared as parsed JSON: key order and spelling ignored."""
+    import json
+
+    return None if text is None else json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+
+
+def _canon(rows, json_cols):
+    if not json_cols:
+        return rows
+    return [tuple(canonical_json(v) if i in json_cols else v for i, v in enumerate(r)) for r in rows]
+
+
+def assert_matches_sql(df, root: str, sql: str, ordered: bool = False, rel: float = 1e-9, json_cols=()):
+    actual = _canon([tuple(r) for r in df.collect()], json_cols)
+    expected = _canon(duck_rows(root, sql), json_cols)
     assert_rows_match(actual, expected, ordered=ordered, rel=rel)
     return actual
