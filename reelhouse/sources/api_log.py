@@ -182,17 +182,23 @@ class AnswerLog:
     filters reach the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str | None = None,
-                 start: dt.date | None = None, end: dt.date | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, source: str | None = None,
+                 start: dt.date | None = None, end: dt.date | None = None, frame: DataFrame | None = None):
+        if root is None and frame is None:
+            raise ValueError("give a table folder or an answer frame")
         self.spark = spark
         self.root = root
         self.source = source
         self.start = start
         self.end = end
+        self.frame = frame
 
     def log(self) -> DataFrame:
         """The stored answers of the chosen days; filters act on stored columns."""
-        df = read_table(self.spark, self.root, "api_responses", *ANSWER_COLUMNS)
+        if self.frame is not None:
+            df = self.frame.select(*ANSWER_COLUMNS)
+        else:
+            df = read_table(self.spark, self.root, "api_responses", *ANSWER_COLUMNS)
         if self.source is not None:
             df = df.where(F.col("source") == self.source)
         if self.start is not None:
