@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,15 +86,20 @@ def shape_answers(api: DataFrame) -> DataFrame:
 
 
 def final_page_answers(answers: DataFrame) -> DataFrame:
-    """One row per (run, page): the answer of the highest counted attempt."""
-    last = F.max_by(
-        F.struct("response_id", "status", "elements", "attempt", "received_at"), F.col("attempt")
-    )
+    """One row per (run, page): the answer of the highest counted attempt.
+
+    One ``max_by`` per field keeps every aggregation buffer fixed-width, so
+    Spark uses hash aggregation with map-side partial aggregates.  The key
+    columns are never NULL; saying so keeps every consumer of this table on
+    the same plan, so it is computed once and its exchange reused.
+    """
+    keys = [*RUN_KEY, "page"]
+    last = [F.max_by(c, "attempt").alias(c) for c in ("response_id", "status", "elements", "received_at")]
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, "attempt"]])
     return (
-        answers.where(F.col("attempt") <= MAX_RETRIES + 1)
-        .groupBy(*RUN_KEY, "page")
-        .agg(last.alias("a"))
-        .select(*RUN_KEY, "page", "a.*")
+        answers.where(present & (F.col("attempt") <= MAX_RETRIES + 1))
+        .groupBy(*keys)
+        .agg(*last, F.max("attempt").alias("attempt"))
     )
 
 
@@ -168,8 +174,10 @@ def records_of_pages(bodies: DataFrame, pages: DataFrame) -> DataFrame:
     JSON text with every field, unknown ones included, and non-ASCII text
     unescaped.
     """
+    # Shuffle both sides on the unique response id and build on the page
+    # list: bodies are never broadcast, and a hot day's pages spread evenly.
     return (
-        bodies.join(pages, "response_id")
+        bodies.join(pages.hint("shuffle_hash"), "response_id")
         .select("source", "ds", "page", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record"))
         .select("source", "ds", F.col("page").cast("int"), F.col("pos").cast("int"), "record")
     )
