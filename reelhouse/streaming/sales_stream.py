@@ -2,8 +2,8 @@
 
 Answers arrive in any batch sizes.  Each micro-batch
 
-1. lands its answers in an answer table, in a partition named after the
-   batch id (a replayed batch overwrites its own partition, so nothing is
+1. lands its answers in an answer table partitioned by source, day and
+   batch id (a replayed batch overwrites its own partitions, so nothing is
    doubled after a restart);
 2. finds the (source, day) pairs it touched and re-derives only those days
    from every answer landed so far: run verdicts, the surviving run, its
@@ -39,14 +39,30 @@ def _totals(lake: Lake) -> str:
     return f"{lake.root}/day_totals"
 
 
+def _touched_answers(spark: SparkSession, lake: Lake, batch: DataFrame) -> DataFrame:
+    """Every landed answer of the days this batch touched.
+
+    The answer table is partitioned by (source, ds, batch_id); the batch's
+    distinct days -- a short key list -- become partition filters, so only
+    those days' folders are read, however long the history grows.
+    """
+    touched = batch.select("source", "ds").distinct()
+    keys = touched.collect()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields) + ", batch_id long"
+    landed = spark.read.schema(schema).parquet(_landed(lake)).where(
+        F.col("source").isin(sorted({k.source for k in keys})) & F.col("ds").isin(sorted({k.ds for k in keys}))
+    )
+    return landed.join(touched, ["source", "ds"], "left_semi").drop("batch_id")
+
+
 def process_answers(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of answers to the lake."""
     batch = batch.select(*ANSWER_COLUMNS).persist()
     try:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["batch_id"])
-        touched = batch.select("source", "ds").distinct()
-        answers = spark.read.parquet(_landed(lake)).join(touched, ["source", "ds"], "left_semi")
-        log = AnswerLog(spark, None, frame=answers)
+        replace_partitions(
+            batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"]
+        )
+        log = AnswerLog(spark, None, frame=_touched_answers(spark, lake, batch))
 
         records = log.raw_records()
         zones.write_raw(records, lake)
