@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.names import fold_key
 from reelhouse.functions.sale_records import json_type, parse_sale
+from reelhouse.operators.quantiles import exact_percentiles
 from reelhouse.operators.ranking import top_k, top_k_per_group
 from reelhouse.sources.api_log import SURVIVING_RECORDS_SQL, AnswerLog
 
@@ -154,15 +155,16 @@ def sales_heavy_hitter_clients(spark: SparkSession, root: str, share: float = 0.
 def sales_product_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact price distribution per product (linear interpolation between ranks).
 
-    ``percentile`` keeps a value -> count map per group, so its memory grows
-    with the distinct prices of a product, not with its records.
+    Percentiles come from :func:`exact_percentiles`, so a best-selling
+    product is spread over many tasks rather than merged in one.
     """
-    return valid_sales(spark, root).groupBy("product").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.percentile("price", 0.5).alias("median_price"),
-        F.percentile("price", 0.95).alias("p95_price"),
+    sales = valid_sales(spark, root)
+    stats = sales.groupBy("product").agg(
+        F.count(F.lit(1)).alias("records"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    )
+    pct = exact_percentiles(sales, "product", "price", [0.5, 0.95], ["median_price", "p95_price"])
+    return stats.join(pct.drop("n"), "product").select(
+        "product", "records", "min_price", "max_price", "median_price", "p95_price"
     )
 
 
