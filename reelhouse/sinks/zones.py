@@ -11,6 +11,7 @@ Layouts under the lake root::
     staged/source=<s>/ds=<d>/      Avro, record ``sales`` in namespace ``job_2``
     quarantine/source=<s>/ds=<d>/  JSON Lines of rejected records with a reason
     published/<s>/sales/v1/year=YYYY/month=MM/day=DD/   JSON Lines of raw records
+    api_answers/source=<s>/ds=<d>/  answers fetched from the live API, every run kept
 """
 
 from __future__ import annotations
@@ -64,8 +65,8 @@ class Lake:
         return f"{self.root}/quarantine"
 
     @property
-    def ledger(self) -> str:
-        return f"{self.root}/_ledger"
+    def answer_log(self) -> str:
+        return f"{self.root}/api_answers"
 
     def published(self, source: str) -> str:
         return f"{self.root}/published/{source}/sales/v1"
