@@ -15,6 +15,7 @@ DAY_JOBS = [
     (si.publish_sales_day, si.PUBLISH_SALES_DAY_SQL, (4,)),
     (si.backfill_sales_range, si.BACKFILL_SALES_RANGE_SQL, ()),
     (si.stage_sales_quarantine, si.STAGE_SALES_QUARANTINE_SQL, ()),
+    (si.sales_day_outcomes, si.SALES_DAY_OUTCOMES_SQL, ()),
 ]
 
 
@@ -26,6 +27,13 @@ def test_jobs_match_sql(spark, data_root, tmp_path, fn, sql, json_cols, tables):
     assert assert_matches_sql(df, root, sql, json_cols=json_cols)
 
 
+def test_day_outcomes_show_failed_staging(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.1"
+    rows = assert_matches_sql(si.sales_day_outcomes(spark, root, lake=str(tmp_path / "lake")), root,
+                              si.SALES_DAY_OUTCOMES_SQL)
+    assert any(r[2] and not r[3] for r in rows), "a day with an invalid record is extracted but not staged"
+
+
 def test_rerun_is_idempotent(spark, sf001, tmp_path):
     lake = str(tmp_path / "lake")
     first = sorted(map(tuple, si.extract_stage_day(spark, sf001, lake=lake).collect()))
