@@ -42,3 +42,8 @@ def test_rentals_are_aggregated_before_joining_inventory(spark, sf001):
 
     text = formatted(stock.inventory_turnover(spark, sf001))
     assert re.search(r"Keys \[1\]: \[inventory_id#\d+L\]", text), "rentals are counted per copy first"
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
+    text = plan(stock.top_films_per_category(spark, sf001))
+    assert "WindowGroupLimit" in text
