@@ -44,38 +44,45 @@ def rentals_per_film(t: Tables, known_films_only: bool) -> DataFrame:
     return per_film
 
 
-def payments_per_rental(t: Tables, *extra_keys: str) -> DataFrame:
-    """(rental_id, *extra_keys, payments, amount) over payments tied to a rental."""
-    return (
-        t("payment", "rental_id", "amount", *_payment_cols(extra_keys))
-        .where(F.col("rental_id").isNotNull())
-        .transform(_with_payment_keys(extra_keys))
-        .groupBy("rental_id", *extra_keys)
-        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
-    )
+def payments_per_rental(t: Tables, by_month: bool = False) -> DataFrame:
+    """(rental_id, [month,] payments, amount) over payments tied to a rental.
+
+    With ``by_month`` the totals are kept apart per calendar month of
+    payment (``month`` is the first day of that month).
+    """
+    payments = t("payment", "rental_id", "amount", "payment_date").where(F.col("rental_id").isNotNull())
+    keys = ["rental_id"]
+    if by_month:
+        payments = payments.withColumn("month", F.trunc("payment_date", "month"))
+        keys.append("month")
+    return payments.groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+
+
+def _month(by_month: bool) -> list[str]:
+    return ["month"] if by_month else []
 
 
-def payments_per_film(t: Tables, *extra_keys: str) -> DataFrame:
-    """(film_id, *extra_keys, payments, amount): payments reaching a film via rental and copy."""
+def payments_per_film(t: Tables, by_month: bool = False) -> DataFrame:
+    """(film_id, [month,] payments, amount): payments reaching a film via rental and copy."""
     per_copy = (
-        payments_per_rental(t, *extra_keys)
+        payments_per_rental(t, by_month)
         .join(t("rental", "rental_id", "inventory_id"), "rental_id")
-        .groupBy("inventory_id", *extra_keys)
+        .groupBy("inventory_id", *_month(by_month))
         .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
     )
     return (
         per_copy.join(t("inventory", "inventory_id", "film_id"), "inventory_id")
-        .groupBy("film_id", *extra_keys)
+        .groupBy("film_id", *_month(by_month))
         .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
     )
 
 
-def payments_per_category_id(t: Tables, *extra_keys: str) -> DataFrame:
-    """(category_id, *extra_keys, payments, amount); a film in two categories credits both."""
+def payments_per_category_id(t: Tables, by_month: bool = False) -> DataFrame:
+    """(category_id, [month,] payments, amount); a film in two categories credits both."""
     return (
-        payments_per_film(t, *extra_keys)
+        payments_per_film(t, by_month)
         .join(t("film_category", "film_id", "category_id"), "film_id")
-        .groupBy("category_id", *extra_keys)
+        .groupBy("category_id", *_month(by_month))
         .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
     )
 
@@ -83,16 +90,3 @@ def payments_per_category_id(t: Tables, *extra_keys: str) -> DataFrame:
 def money(c) -> F.Column:
     """Totals are reported as DECIMAL(15,2)."""
     return F.col(c).cast("decimal(15,2)") if isinstance(c, str) else c.cast("decimal(15,2)")
-
-
-def _payment_cols(extra_keys: tuple[str, ...]) -> tuple[str, ...]:
-    return ("payment_date",) if "month" in extra_keys else ()
-
-
-def _with_payment_keys(extra_keys: tuple[str, ...]):
-    def add(df: DataFrame) -> DataFrame:
-        if "month" in extra_keys:
-            df = df.withColumn("month", F.trunc(F.col("payment_date"), "month")).drop("payment_date")
-        return df
-
-    return add

@@ -45,7 +45,7 @@ def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category id and calendar month of payment."""
     t = Tables(spark, root)
     return (
-        payments_per_category_id(t, "month")
+        payments_per_category_id(t, by_month=True)
         .join(t("category", "category_id", "name"), "category_id")
         .select("category_id", "month", "name", "payments", money("amount").alias("total_revenue"))
     )
