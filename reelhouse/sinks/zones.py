@@ -12,6 +12,7 @@ Layouts under the lake root::
     quarantine/source=<s>/ds=<d>/  JSON Lines of rejected records with a reason
     published/<s>/sales/v1/year=YYYY/month=MM/day=DD/   JSON Lines of raw records
     api_answers/source=<s>/ds=<d>/  answers fetched from the live API, every run kept
+    _ledger/                       one row per day finished by an ingestion job
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ RAW_SCHEMA = "value string, source string, ds date"
 STAGED_SCHEMA = "client string, purchase_date string, product string, price int, source string, ds date"
 QUARANTINE_SCHEMA = "value string, source string, ds date"
 PUBLISHED_SCHEMA = "value string, year string, month string, day string"
+LEDGER_SCHEMA = (
+    "source string, ds date, run_started_at timestamp_ntz, staged boolean, records long, "
+    "invalid_records long, finished_at timestamp"
+)
 
 
 class Lake:
@@ -64,6 +69,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.root}/_ledger"
+
     @property
     def answer_log(self) -> str:
         return f"{self.root}/api_answers"
@@ -142,6 +151,11 @@ def read_published(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
     return df.select(F.lit(source).alias("source"), "year", "month", "day", F.col("value").alias("record"))
 
 
+def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Days finished by earlier ingestion jobs: (source, ds, run_started_at, staged, ...)."""
+    return _read_or_empty(spark, "parquet", lake.ledger, LEDGER_SCHEMA)
+
+
 def _read_or_empty(spark: SparkSession, fmt: str, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.format(fmt).schema(schema).load(path)

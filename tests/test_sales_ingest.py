@@ -163,3 +163,34 @@ def test_empty_write_keeps_other_days(spark, tmp_path):
     empty.answer("2024-01-01", "2024-01-01 23:00", 1, 404, NOT_FOUND)
     si.extract_stage_day(spark, empty.write(tmp_path / "t2"), "src1", "2024-01-01", lake=lake)
     assert read_staged(spark, lake).count() == 2
+
+
+def test_rerun_after_stop_redoes_only_unfinished_days(spark, tmp_path):
+    log = LogBuilder()
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        log.answer(day, day + " 23:00", 1, 200, [_sale(1), _sale(2)])
+        log.answer(day, day + " 23:00", 2, 404, NOT_FOUND)
+    root = log.write(tmp_path / "t")
+    lake = Lake(str(tmp_path / "lake"))
+    si.backfill_sales_range(spark, root, "2024-01-01", "2024-01-01", lake=lake)  # the run that stopped early
+    first_day = sorted((tmp_path / "lake" / "raw" / "source=src1" / "ds=2024-01-01").glob("part-*"))
+    stamps = [p.stat().st_mtime_ns for p in first_day]
+
+    resumed = si.backfill_sales_range(spark, root, "2024-01-01", "2024-01-03", lake=lake)
+    fresh = si.backfill_sales_range(spark, root, "2024-01-01", "2024-01-03", lake=str(tmp_path / "fresh"))
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+    assert [p.stat().st_mtime_ns for p in first_day] == stamps
+    ledger = [(r.ds.isoformat(), r.staged) for r in spark.read.parquet(lake.ledger).collect()]
+    assert sorted(ledger) == [("2024-01-01", True), ("2024-01-02", True), ("2024-01-03", True)]
+
+
+def test_staged_files_carry_the_sale_record_schema(spark, sf001, tmp_path):
+    si.extract_stage_day(spark, sf001, lake=str(tmp_path / "lake"))
+    part = next((tmp_path / "lake" / "staged").rglob("*.avro"))
+    header = part.read_bytes()[:1000]
+    start = header.index(b'{"type"')
+    schema = json.loads(header[start:header.index(b"]}", start) + 2])
+    assert (schema["name"], schema["namespace"]) == ("sales", "job_2")
+    assert [(f["name"], f["type"]) for f in schema["fields"]] == [
+        ("client", "string"), ("purchase_date", "string"), ("product", "string"), ("price", "int")
+    ]
