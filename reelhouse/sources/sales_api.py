@@ -28,13 +28,19 @@ import datetime as dt
 import hashlib
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Code that runs in Python workers travels with the task, so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ANSWER_SCHEMA = (
     "response_id long, source string, ds string, run_started_at timestamp_ntz, page int, attempt int, "
     "status int, body string, received_at timestamp_ntz"

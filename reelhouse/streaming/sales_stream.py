@@ -72,7 +72,8 @@ def process_answers(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id:
         valid = typed_records(zones.read_raw(spark, lake).join(survivors, DAY_KEY, "left_semi"))
         totals = valid.groupBy(*DAY_KEY).agg(
             F.count(F.when(F.col("reason").isNull(), True)).alias("records"),
-            F.coalesce(F.sum(F.col("price").cast("long")), F.lit(0)).cast("long").alias("revenue"),
+            F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("price")).cast("long")), F.lit(0))
+            .cast("long").alias("revenue"),
         )
         replace_partitions(totals, _totals(lake), "parquet", DAY_KEY)
     finally:
