@@ -96,3 +96,18 @@ def test_watermark_drops_only_late_rows(spark, sf001):
     full = {r.window_start: r.rentals for r in rs.rental_hourly_counts_stream(spark, sf001).collect()}
     assert kept and set(kept) <= set(full)
     assert all(kept[w] <= full[w] for w in kept)
+
+
+def test_stream_revenue_ignores_rejected_records(spark, tmp_path):
+    from tests.test_sales_ingest import NOT_FOUND, LogBuilder, _sale
+
+    log = LogBuilder()
+    # made-up records: one rejected for a numeric client although its price is valid
+    log.answer("2024-01-01", "2024-01-02 01:00", 1, 200, [_sale(1), _sale(2, client=7), _sale(3)])
+    log.answer("2024-01-01", "2024-01-02 01:00", 2, 404, NOT_FOUND)
+    root = log.write(tmp_path / "t")
+    schema = spark.read.parquet(f"{root}/api_responses.parquet").schema
+    lake = Lake(str(tmp_path / "lake"))
+    ss.run_incremental(spark, stream_folder(spark, root, schema), lake, str(tmp_path / "cp"))
+    assert [(r.records, r.revenue) for r in ss.read_day_totals(spark, lake).collect()] == [(2, 4)]
+    assert read_staged(spark, lake).count() == 0  # the day fails staging as a whole
