@@ -44,13 +44,14 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     """Read one table; with ``columns`` only those are scanned.
 
     A table whose file (or folder) changed since it was last resolved is
-    resolved again.
+    resolved again; where the file system reports no modification time
+    (object-store folders), it is resolved on every call.
     """
     path = table_path(root, name)
     key = (spark.sparkContext.applicationId, path)
     stamp = _fingerprint(spark, path)
     known = _RELATIONS.get(key)
-    if known is not None and known[0] == stamp and known[1].sparkSession is spark:
+    if known is not None and stamp[0] > 0 and known[0] == stamp and known[1].sparkSession is spark:
         df = known[1]
     else:
         df = spark.read.parquet(path)
