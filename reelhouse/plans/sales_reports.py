@@ -129,10 +129,11 @@ def sales_heavy_hitter_clients(spark: SparkSession, root: str, share: float = 0.
     """Clients holding at least ``share`` of all sale records, by a frequent-items sketch.
 
     ``approx_top_k`` keeps a bounded map of counters per task and merges the
-    maps, so memory does not grow with the number of clients.  With 8192
-    tracked items the count error stays below 0.0005 of all records, so
-    reporting estimates of at least (share - 0.0005) of all records finds
-    every true heavy hitter and no client below (share - 0.001).
+    maps, so memory does not grow with the number of clients.  With 16384
+    tracked items the count error stays within 3.5 / 16384 (about 0.0002)
+    of all records, so reporting estimates of at least (share - 0.0005) of
+    all records finds every true heavy hitter and no client below
+    (share - 0.001).
     """
     if not 0 < share < 1:
         raise ValueError("share must be in (0, 1)")
@@ -140,7 +141,7 @@ def sales_heavy_hitter_clients(spark: SparkSession, root: str, share: float = 0.
     k = int(1 / max(share - slack, 1e-6)) + 1
     summary = valid_sales(spark, root).agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(lower(regexp_replace(client, '^\\\\s+|\\\\s+$', '')), {k}, 8192)").alias("top"),
+        F.expr(f"approx_top_k(lower(regexp_replace(client, '^\\\\s+|\\\\s+$', '')), {k}, 16384)").alias("top"),
     )
     return (
         summary.select("n", F.explode("top").alias("t"))
