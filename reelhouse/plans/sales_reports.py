@@ -139,9 +139,9 @@ def sales_heavy_hitter_clients(spark: SparkSession, root: str, share: float = 0.
         raise ValueError("share must be in (0, 1)")
     slack = 0.0005
     k = int(1 / max(share - slack, 1e-6)) + 1
-    summary = valid_sales(spark, root).agg(
+    summary = valid_sales(spark, root).select(client_key().alias("client_key")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(lower(regexp_replace(client, '^\\\\s+|\\\\s+$', '')), {k}, 16384)").alias("top"),
+        F.expr(f"approx_top_k(client_key, {k}, 16384)").alias("top"),
     )
     return (
         summary.select("n", F.explode("top").alias("t"))
