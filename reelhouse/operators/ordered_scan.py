@@ -74,3 +74,37 @@ def sessionize(
     return labelled.groupBy(key, "session_start").agg(
         F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("rows")
     )
+
+
+def merge_intervals(
+    df: DataFrame, key: str, start: str, end: str, weight: str, gap_seconds: int, bucket: str = "hour"
+) -> DataFrame:
+    """Merge each key's intervals that overlap or lie at most ``gap_seconds`` apart.
+
+    Rows are (key, start, end, weight); the result has one row per merged
+    interval with the earliest start, latest end and summed weight.  Used
+    to fold new sessions into existing ones: sessions are gap-separated
+    chains, so merging their summaries equals sessionizing all their rows.
+    """
+    gap = F.lit(gap_seconds * 1_000_000)
+    rows = df.withColumn(_B, F.date_trunc(bucket, F.col(start)))
+    w_before = Window.partitionBy(key, _B).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_end_in", F.max(end).over(w_before))
+    per_bucket = rows.groupBy(key, _B).agg(F.max(end).alias("_bucket_end"))
+    w_buckets = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried_end = per_bucket.select(key, _B, F.max("_bucket_end").over(w_buckets).alias("_end_carried"))
+    rows = rows.join(carried_end, [key, _B], "left")
+    reach = F.greatest("_end_in", "_end_carried")
+    opens = reach.isNull() | (F.timestamp_diff("MICROSECOND", reach, F.col(start)) > gap)
+    rows = rows.withColumn("_open", F.when(opens, F.col(start)))
+
+    w_run = Window.partitionBy(key, _B).orderBy(start, end).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_running", F.max("_open").over(w_run))
+    opened = rows.groupBy(key, _B).agg(F.max("_open").alias("_bucket_open"))
+    carried_open = opened.select(key, _B, F.max("_bucket_open").over(w_buckets).alias("_open_carried"))
+    labelled = rows.join(carried_open, [key, _B], "left").withColumn(
+        "_group", F.coalesce("_running", "_open_carried")
+    )
+    return labelled.groupBy(key, "_group").agg(
+        F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight)
+    ).drop("_group")

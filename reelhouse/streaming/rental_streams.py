@@ -1,11 +1,11 @@
 """Streaming rental counts, visit sessions and payment deduplication.
 
 Each job is a Structured Streaming query with a checkpoint, so a stopped
-job restarts where it left off.  Stateful results are written through
-``foreachBatch`` into versioned tables keyed by the micro-batch id: a
-replayed batch overwrites its own version, and readers take the newest
-value per key.  Results are therefore exactly-once even though
-``foreachBatch`` itself is at-least-once.
+job restarts where it left off.  Results are written through
+``foreachBatch`` into tables versioned by the micro-batch id: a replayed
+batch overwrites its own version, and readers take the newest version per
+key.  Results are therefore exactly-once even though ``foreachBatch``
+itself is at-least-once, and each batch rewrites only what it changed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.ordered_scan import merge_intervals, sessionize
 from reelhouse.session import fresh_dir
 from reelhouse.sinks.zones import replace_partitions
 from reelhouse.streaming.sources import run_available, stream_table
@@ -85,26 +86,71 @@ def rental_counts_with_watermark(
     return read_hourly_counts(spark, target)
 
 
-def sessions(rentals: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Customer visits as session windows; a gap of exactly ``gap_minutes`` keeps the visit."""
-    window = F.session_window("rental_date", f"{gap_minutes} minutes 1 microsecond")
-    return rentals.groupBy("customer_id", window.alias("s")).agg(
-        F.min("rental_date").alias("session_start"),
-        F.max("rental_date").alias("session_end"),
-        F.count(F.lit(1)).alias("rentals"),
-    ).drop("s")
+SESSION_BUCKETS = 64
+_SESSION_SCHEMA = (
+    "customer_id long, session_start timestamp_ntz, session_end timestamp_ntz, rentals long, "
+    "batch_id long, customer_bucket int"
+)
 
 
-def run_sessions(rentals: DataFrame, checkpoint: str, target: str, gap_minutes: int = 30) -> None:
-    """Maintain all sessions; late rows may merge or extend earlier ones, none is dropped."""
-    out = sessions(rentals, gap_minutes)
-    run_available(out.writeStream.outputMode("complete").foreachBatch(_versioned_writer(target)), checkpoint)
+def _customer_bucket(buckets: int):
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+
+
+def _latest_sessions(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The newest stored version of every customer bucket (versions older than ``before``)."""
+    try:
+        stored = spark.read.schema(_SESSION_SCHEMA).parquet(target)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], _SESSION_SCHEMA)
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    newest = stored.groupBy("customer_bucket").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["customer_bucket", "batch_id"])
+
+
+def run_sessions(
+    rentals: DataFrame, checkpoint: str, target: str, gap_minutes: int = 30, buckets: int = SESSION_BUCKETS
+) -> None:
+    """Maintain customer visit sessions in ``target``; late rows may merge or extend
+    earlier sessions and none is dropped.
+
+    Each micro-batch sessionizes its own rows, merges those summaries with
+    the stored sessions of the customer buckets it touched (sessions are
+    gap-separated chains, so merging summaries is exact) and writes those
+    buckets as the batch's version.  Untouched buckets are not rewritten,
+    and a replayed batch rebuilds the same version from the versions
+    before it, so nothing is counted twice.
+    """
+    gap = gap_minutes * 60
+    spark = rentals.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("customer_id", "rental_date", "rental_id").persist()
+        try:
+            touched = [r[0] for r in rows.select(_customer_bucket(buckets)).distinct().collect()]
+            fresh = sessionize(rows, "customer_id", "rental_date", "rental_id", gap).select(
+                "customer_id", "session_start", "session_end", F.col("rows").alias("rentals")
+            )
+            stored = _latest_sessions(spark, target, before=batch_id).where(F.col("customer_bucket").isin(touched))
+            merged = merge_intervals(
+                stored.select("customer_id", "session_start", "session_end", "rentals").unionByName(fresh),
+                "customer_id", "session_start", "session_end", "rentals", gap,
+            )
+            version = merged.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
+                "customer_bucket", _customer_bucket(buckets)
+            )
+            replace_partitions(version, target, "parquet", ["batch_id", "customer_bucket"])
+        finally:
+            rows.unpersist()
+
+    run_available(rentals.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.parquet(target)
-    newest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, "batch_id").select("customer_id", "session_start", "session_end", "rentals")
+    return _latest_sessions(spark, target).select("customer_id", "session_start", "session_end", "rentals")
 
 
 def rental_sessions_stream(

@@ -68,3 +68,26 @@ def test_sessions_match_brute_force(spark):
         want.append((cust, begin, last, n))
     assert got == sorted(want)
     assert any(n >= 1000 and (e - b).total_seconds() > 24 * 3600 for c, b, e, n in got if c == 1)
+
+
+def test_merging_session_summaries_equals_sessionizing_all_rows(spark):
+    from reelhouse.operators.ordered_scan import merge_intervals
+
+    rows = _rows(seed=11)
+    half = len(rows) // 2
+    old = sessionize(
+        spark.createDataFrame(rows[:half], "rental_id long, customer_id long, rental_date timestamp_ntz"),
+        "customer_id", "rental_date", "rental_id", 1800,
+    )
+    new = sessionize(
+        spark.createDataFrame(rows[half:], "rental_id long, customer_id long, rental_date timestamp_ntz"),
+        "customer_id", "rental_date", "rental_id", 1800,
+    )
+    merged = merge_intervals(old.unionByName(new), "customer_id", "session_start", "session_end", "rows", 1800)
+    whole = sessionize(_frame_of(spark, rows), "customer_id", "rental_date", "rental_id", 1800)
+    key = ["customer_id", "session_start", "session_end", "rows"]
+    assert sorted(map(tuple, merged.select(*key).collect())) == sorted(map(tuple, whole.select(*key).collect()))
+
+
+def _frame_of(spark, rows):
+    return spark.createDataFrame(rows, "rental_id long, customer_id long, rental_date timestamp_ntz")
