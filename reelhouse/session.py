@@ -23,7 +23,8 @@ def build_session(master: str = "local[*]", app_name: str = "reelhouse", **conf:
 
     AQE stays on so joins switch to broadcast from *measured* sizes and
     skewed partitions are split at run time; the session zone is UTC so
-    the zone-less timestamps of the tables are never shifted.
+    the zone-less timestamps of the tables are never shifted; streaming
+    state is kept in RocksDB rather than on the JVM heap.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +35,12 @@ def build_session(master: str = "local[*]", app_name: str = "reelhouse", **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Streaming state (seen payment ids, open windows) lives in RocksDB,
+        # so it can outgrow executor memory.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
