@@ -194,3 +194,11 @@ def test_staged_files_carry_the_sale_record_schema(spark, sf001, tmp_path):
     assert [(f["name"], f["type"]) for f in schema["fields"]] == [
         ("client", "string"), ("purchase_date", "string"), ("product", "string"), ("price", "int")
     ]
+
+
+def test_fetches_are_logged_per_day(spark, sf001, tmp_path, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="reelhouse.jobs.sales_ingest"):
+        si.extract_sales_day(spark, sf001, lake=str(tmp_path / "lake"))
+    assert any("2022-09-09: collected" in m and "records" in m for m in caplog.messages)
