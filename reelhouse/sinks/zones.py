@@ -153,10 +153,21 @@ def read_published(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
     """Days finished by earlier ingestion jobs: (source, ds, run_started_at, staged, ...)."""
-    return _read_or_empty(spark, "parquet", lake.ledger, LEDGER_SCHEMA)
+    return _read_or_empty(spark, "parquet", lake.ledger, LEDGER_SCHEMA, partitioned=False)
 
 
-def _read_or_empty(spark: SparkSession, fmt: str, path: str, schema: str) -> DataFrame:
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds at least one ``key=value`` folder."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return bool(found)
+
+
+def _read_or_empty(spark: SparkSession, fmt: str, path: str, schema: str, partitioned: bool = True) -> DataFrame:
+    """Read a zone; one not written yet, or (if partitioned) holding no day, reads as empty."""
+    if partitioned and not _has_partitions(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as exc:

@@ -44,3 +44,25 @@ def test_fetch_retries_short_pages_and_failures(spark, tmp_path):
     outcome = {r.ds.isoformat(): (r.extracted, r.staged, r.records) for r in report.days.collect()}
     assert outcome == {"2024-01-01": (True, True, 230), "2024-01-02": (False, False, 0)}
     assert read_staged(spark, lake).count() == 230
+
+
+def test_cut_off_body_fails_the_day_and_page_limit_raises(spark, tmp_path):
+    import pytest
+
+    pages = tmp_path / "api"
+    day = pages / "2024-01-03"
+    day.mkdir(parents=True)
+    (day / "1.json").write_text(_page(100))
+    (day / "2.json").write_text(_page(100)[:57])  # made-up body cut off mid-record
+    lake = Lake(str(tmp_path / "lake"))
+    report = si.fetch_from_api(spark, str(pages), "src1", "2024-01-03", "2024-01-03", lake=lake)
+    assert [(r.extracted, r.staged) for r in report.days.collect()] == [(False, False)]
+    assert read_staged(spark, lake).count() == 0
+
+    register(spark)
+    limited = (
+        spark.read.format("sales_api").option("endpoint", str(pages)).option("dates", "2024-01-03")
+        .option("maxPages", "1").load()
+    )
+    with pytest.raises(Exception, match="more than 1 pages"):
+        limited.collect()
