@@ -111,3 +111,27 @@ def test_stream_revenue_ignores_rejected_records(spark, tmp_path):
     ss.run_incremental(spark, stream_folder(spark, root, schema), lake, str(tmp_path / "cp"))
     assert [(r.records, r.revenue) for r in ss.read_day_totals(spark, lake).collect()] == [(2, 4)]
     assert read_staged(spark, lake).count() == 0  # the day fails staging as a whole
+
+
+def test_watermark_drops_rows_more_than_a_day_late(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    # made-up rentals arriving in three files: on time, then 5 hours late, then 5 days late
+    live = tmp_path / "live"
+    live.mkdir()
+    batches = [
+        [(1, dt.datetime(2024, 1, 10, 12, 0))],
+        [(2, dt.datetime(2024, 1, 10, 7, 0))],
+        [(3, dt.datetime(2024, 1, 5, 12, 0))],
+    ]
+    for i, rows in enumerate(batches):
+        frame = pd.DataFrame(rows, columns=["rental_id", "rental_date"])
+        frame["rental_date"] = frame["rental_date"].astype("datetime64[us]")
+        frame.to_parquet(live / f"part-{i:04d}.parquet", index=False)
+    schema = spark.read.parquet(str(live)).schema
+    target, cp = str(tmp_path / "counts"), str(tmp_path / "cp")
+    rs.run_hourly_counts(stream_folder(spark, str(live), schema, 1), cp, target, watermark="1 day")
+    got = {r.window_start: r.rentals for r in rs.read_hourly_counts(spark, target).collect()}
+    assert got == {dt.datetime(2024, 1, 10, 12, 0): 1, dt.datetime(2024, 1, 10, 7, 0): 1}
