@@ -111,3 +111,11 @@ def test_approximate_rental_reports(spark, data_root, tables):
         for q, est in ((0.5, r.median_hours_est), (0.9, r.p90_hours_est)):
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-9]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_payment_dedupe_rerun_replaces_the_table(spark, data_root, tmp_path):
+    root = f"{data_root}/odd"
+    target = str(tmp_path / "dedupe")
+    first = sorted(map(tuple, rv.payment_dedupe(spark, root, target).collect()), key=repr)
+    second = sorted(map(tuple, rv.payment_dedupe(spark, root, target).collect()), key=repr)
+    assert first == second and len(first) == len({r[0] for r in first})
