@@ -202,3 +202,29 @@ def test_fetches_are_logged_per_day(spark, sf001, tmp_path, caplog):
     with caplog.at_level(logging.INFO, logger="reelhouse.jobs.sales_ingest"):
         si.extract_sales_day(spark, sf001, lake=str(tmp_path / "lake"))
     assert any("2022-09-09: collected" in m and "records" in m for m in caplog.messages)
+
+
+def test_publish_replaces_only_its_day(spark, tmp_path):
+    from reelhouse.sinks.zones import read_published
+
+    log = LogBuilder()
+    for day in ("2024-01-01", "2024-01-02"):
+        log.answer(day, day + " 23:00", 1, 200, [_sale(1), _sale(2)])
+        log.answer(day, day + " 23:00", 2, 404, NOT_FOUND)
+    lake = Lake(str(tmp_path / "lake"))
+    root = log.write(tmp_path / "v1")
+    si.publish_sales_day(spark, root, "src1", "2024-01-01", lake=lake)
+    si.publish_sales_day(spark, root, "src1", "2024-01-02", lake=lake)
+    # a later, smaller run of the first day is published again
+    log.answer("2024-01-01", "2024-01-03 01:00", 1, 200, [_sale(9)])
+    log.answer("2024-01-01", "2024-01-03 01:00", 2, 404, NOT_FOUND)
+    root2 = log.write(tmp_path / "v2")
+    again = si.publish_sales_day(spark, root2, "src1", "2024-01-01", lake=lake)
+    assert [(r.year, r.month, r.day) for r in again.collect()] == [("2024", "01", "01")]
+    absent = si.publish_sales_day(spark, root2, "src1", "2024-01-05", lake=lake)
+    assert absent.count() == 0
+    per_day = {}
+    for r in read_published(spark, lake, "src1").collect():
+        per_day[r.day] = per_day.get(r.day, 0) + 1
+    assert per_day == {"01": 1, "02": 2}
+    assert (tmp_path / "lake" / "published" / "src1" / "sales" / "v1" / "year=2024" / "month=01" / "day=02").is_dir()
