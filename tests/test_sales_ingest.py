@@ -228,3 +228,20 @@ def test_publish_replaces_only_its_day(spark, tmp_path):
         per_day[r.day] = per_day.get(r.day, 0) + 1
     assert per_day == {"01": 1, "02": 2}
     assert (tmp_path / "lake" / "published" / "src1" / "sales" / "v1" / "year=2024" / "month=01" / "day=02").is_dir()
+
+
+def test_quarantine_zone_keeps_reason_and_raw_record(spark, tmp_path):
+    from reelhouse.sinks.zones import read_quarantine
+
+    log = LogBuilder()
+    # made-up records: one valid, one with a numeric client, one without a product
+    log.answer("2024-01-01", "2024-01-02 01:00", 1, 200, [_sale(1), _sale(2, client=5), {"client": "x", "price": 3}])
+    log.answer("2024-01-01", "2024-01-02 01:00", 2, 404, NOT_FOUND)
+    lake = Lake(str(tmp_path / "lake"))
+    si.stage_sales_quarantine(spark, log.write(tmp_path / "t"), lake=lake)
+    rejected = sorted((r.pos, r.reason, json.loads(r.record)) for r in read_quarantine(spark, lake).collect())
+    assert rejected == [
+        (1, "client", _sale(2, client=5)),
+        (2, "purchase_date", {"client": "x", "price": 3}),
+    ]
+    assert [r.client for r in read_staged(spark, lake).collect()] == ["Client 1"]
