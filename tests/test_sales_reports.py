@@ -74,3 +74,23 @@ def test_heavy_hitters_bounds(spark, data_root, tables):
     for key, est in got.items():
         assert counts[key] >= (0.005 - 0.001) * n
         assert abs(est - counts[key]) <= 0.001 * n
+
+
+def test_late_records_lag_and_impossible_dates(spark, tmp_path):
+    import datetime as dt
+
+    from tests.test_sales_ingest import NOT_FOUND, LogBuilder, _sale
+
+    log = LogBuilder()
+    # made-up records: on time, two days late, and an impossible calendar date
+    log.answer("2024-03-03", "2024-03-04 01:00", 1, 200, [
+        _sale(1, purchase_date="2024-03-03"), _sale(2, purchase_date="2024-03-01"),
+        _sale(3, purchase_date="2024-02-30"),
+    ])
+    log.answer("2024-03-03", "2024-03-04 01:00", 2, 404, NOT_FOUND)
+    rows = sorted(((r.ds, r.lag_days, r.records) for r in r_late(spark, log.write(tmp_path / "t"))), key=repr)
+    assert rows == [(dt.date(2024, 3, 3), 2, 1), (dt.date(2024, 3, 3), None, 1)]
+
+
+def r_late(spark, root):
+    return r.sales_late_records(spark, root).collect()
