@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIR_CONF = "reelhouse.local.workdir"
 
@@ -81,6 +81,34 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/reelhouse/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Tables that one run of a job writes to cut lineage or to read a result twice.
+
+    They lie in a new folder under the shared folder, so a lost executor
+    costs only the tasks it was running.  ``drop`` removes tables that this
+    object wrote once nothing reads them any more.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = fresh_dir(spark, purpose)
+        self.paths: list[str] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{len(self.paths)}"
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, keep: int = 0) -> None:
+        """Remove the tables written so far, except the last ``keep``."""
+        done = len(self.paths) - keep
+        for path in filter(None, self.paths[:done]):
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        self.paths[:done] = [""] * done
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:

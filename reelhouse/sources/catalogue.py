@@ -27,35 +27,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# One resolved relation per (application, table path), reused while the
-# stored table is unchanged: resolving a Parquet table lists its files and
-# reads a footer, which reports over the same snapshot need not repeat.
-_RELATIONS: dict[tuple[str, str], tuple[tuple[int, int], DataFrame]] = {}
-
-
-def _fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return status.getModificationTime(), status.getLen()
-
-
 def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
-    """Read one table; with ``columns`` only those are scanned.
-
-    A table whose file (or folder) changed since it was last resolved is
-    resolved again; where the file system reports no modification time
-    (object-store folders), it is resolved on every call.
-    """
-    path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
-    stamp = _fingerprint(spark, path)
-    known = _RELATIONS.get(key)
-    if known is not None and stamp[0] > 0 and known[0] == stamp and known[1].sparkSession is spark:
-        df = known[1]
-    else:
-        df = spark.read.parquet(path)
-        _RELATIONS[key] = (stamp, df)
+    """Read one table as it is stored now; with ``columns`` only those are scanned."""
+    df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
 
