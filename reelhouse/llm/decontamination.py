@@ -45,17 +45,19 @@ def _runs(words: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, repeat: int, steps: int, group: int) -> np.ndarray:
-    """Bit-sampled hash of the random walks from ``starts``; past ``ends`` the walk reads padding."""
-    sampled = set(np.random.default_rng([repeat, group]).choice(steps, min(SAMPLED_STEPS, steps), replace=False).tolist())
-    at, signature = starts.copy(), np.full(len(starts), np.uint64(repeat * 64 + group), np.uint64)
+def _signatures(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, group: int) -> np.ndarray:
+    """Bit-sampled hashes of random walks from ``starts``, one row per repeat; past ``ends`` a walk reads padding."""
+    draw = np.random.default_rng(group)
+    sampled = [set(draw.choice(steps, min(SAMPLED_STEPS, steps), replace=False).tolist()) for _ in range(REPEATS)]
+    at = np.repeat(starts[None], REPEATS, 0)
+    found = np.repeat(np.arange(REPEATS, dtype=np.uint64)[:, None] * np.uint64(64) + np.uint64(group), len(starts), 1)
     padded = np.append(words, np.uint64(0))
-    for step in range(max(sampled) + 1):
-        word = np.where(at < ends, padded[np.minimum(at, len(words))], np.uint64(0))
-        if step in sampled:
-            signature = (signature ^ signature >> np.uint64(29)) * _MIX + word
-        at += ((word * _ODD[repeat, step % _ODD.shape[1]]) >> np.uint64(63)).astype(np.int64)
-    return signature
+    for step in range(max(map(max, sampled)) + 1):
+        word = padded[np.where(at < ends, at, len(words))]
+        own = [r for r in range(REPEATS) if step in sampled[r]]
+        found[own] = (found[own] ^ found[own] >> np.uint64(29)) * _MIX + word[own]
+        at += ((word * _ODD[:, step % _ODD.shape[1], None]) >> np.uint64(63)).astype(np.int64)
+    return found
 
 
 def edit_distance_within(item: np.ndarray, region: np.ndarray) -> int:
@@ -91,8 +93,7 @@ def index_items(ids: list[int], texts: list[str]) -> Items:
         members = np.flatnonzero(group_of == group)
         least = (sizes[members] + 1 - RUN * (allowed_edits(sizes[members]) + 1)).min()
         groups.append((group, int(sizes[members].min()), int(sizes[members].max()), max(1, int(least))))
-        for repeat in range(REPEATS):
-            found = _walk(words, bounds[members], bounds[members + 1], repeat, _steps(groups[-1]), group)
+        for repeat, found in enumerate(_signatures(words, bounds[members], bounds[members + 1], _steps(groups[-1]), group)):
             order = np.argsort(found, kind="stable")
             signatures[group, repeat] = found[order], members[order]
     return Items(np.array(ids, np.int64), words, bounds, runs, groups, signatures)
@@ -116,8 +117,7 @@ def _candidates(items: Items, words: np.ndarray, bounds: np.ndarray) -> set[tupl
         if not len(starts):
             continue
         ends = bounds[np.searchsorted(bounds, starts, side="right")]
-        for repeat in range(REPEATS):
-            own = _walk(words, starts, ends, repeat, _steps(group), number)
+        for repeat, own in enumerate(_signatures(words, starts, ends, _steps(group), number)):
             known, members = items.signatures[number, repeat]
             low, high = np.searchsorted(known, own), np.searchsorted(known, own, side="right")
             hit = np.flatnonzero(high > low)
@@ -142,6 +142,8 @@ def _matches(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[int, d
         if best.get(row, {}).get(item) == 0:
             continue
         region = words[max(bounds[row], cell * size - most) : min(bounds[row + 1], (cell + 2) * size + most)]
+        if np.isin(_runs(region), _runs(own)).sum() < size + 1 - RUN * (most + 1):  # too few shared runs for a match
+            continue
         edits = edit_distance_within(own, region)
         if edits <= most:
             found = best.setdefault(row, {})

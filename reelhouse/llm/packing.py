@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.token_encoder import TextEncoder, tokenizer_json
+from reelhouse.llm.token_encoder import shared_tokenizer, worker_encoder
 from reelhouse.session import Scratch
 from reelhouse.sources.catalogue import read_table
 
@@ -93,13 +93,13 @@ def _places(layouts: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, i
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, rank long"
 
 
-def _cut(json: str, end_id: int, capacity: int, with_ids: bool):
+def _cut(tokenizer: Broadcast, end_id: int, capacity: int, with_ids: bool):
     names = [field.split()[0] for field in _PIECE.split(", ")]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut each text's ids; rank pieces of equal length within the task."""
-        encoder, end = TextEncoder(json), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), Counter()
         rows: list[tuple] = []
         held = 0
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_
     """
     scratch = Scratch(docs.sparkSession, "packing")
     pieces = scratch.save(
-        docs.select("doc_id", "text").mapInArrow(_cut(tokenizer_json(tokenizer, tokenizer_dir), end_id, capacity, with_ids), _PIECE)
+        docs.select("doc_id", "text").mapInArrow(_cut(shared_tokenizer(docs.sparkSession, tokenizer, tokenizer_dir), end_id, capacity, with_ids), _PIECE)
     )
     by_part = pieces.groupBy("length", "part").count()
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

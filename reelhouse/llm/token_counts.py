@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from reelhouse.llm.token_encoder import TextEncoder, tokenizer_json
+from reelhouse.llm.token_encoder import TextEncoder, shared_tokenizer, worker_encoder
 
 TOKENIZER, SEGMENT = "byte_bpe_50k.json", 400
 _CUT = re.compile(r"\S(?= )")
@@ -97,9 +98,9 @@ class SegmentTree:
                 self._put(leaf, "", 0)
 
 
-def _run(json: str, known: bool):
+def _run(tokenizer: Broadcast, known: bool):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(json)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             for part in (batch.slice(at, 200) for at in range(0, batch.num_rows, 200)):
                 trees = []
@@ -131,7 +132,7 @@ def token_trees(docs: DataFrame, tokenizer: str = TOKENIZER, tokenizer_dir: str
     """
     kept = docs.select("doc_id", "text", *[c for c in docs.columns if c == "edits"])
     schema = ", ".join(f"{n} {t}" for n, t in kept.dtypes)
-    return kept.mapInArrow(_run(tokenizer_json(tokenizer, tokenizer_dir), False), schema + ", n_tokens long, tree array<long>")
+    return kept.mapInArrow(_run(shared_tokenizer(docs.sparkSession, tokenizer, tokenizer_dir), False), schema + ", n_tokens long, tree array<long>")
 
 
 def count_after_edits(trees: DataFrame, tokenizer: str = TOKENIZER, tokenizer_dir: str | None = None) -> DataFrame:
@@ -143,5 +144,5 @@ def count_after_edits(trees: DataFrame, tokenizer: str = TOKENIZER, tokenizer_di
     tree.  Documents without edits keep their count.
     """
     return trees.mapInArrow(
-        _run(tokenizer_json(tokenizer, tokenizer_dir), True), "doc_id long, n_tokens long, n_tokens_edited long, encoded_chars long, tree array<long>"
+        _run(shared_tokenizer(trees.sparkSession, tokenizer, tokenizer_dir), True), "doc_id long, n_tokens long, n_tokens_edited long, encoded_chars long, tree array<long>"
     )

@@ -9,12 +9,21 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
 
-import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
-MAX_REMEMBERED = 1 << 20
+#: Words remembered in a generation; a worker holds two generations of about 200 bytes a word.
+GENERATION = 700_000
 _LONGEST_REMEMBERED = 64
-_RUNS = re.compile(r"\s\s|^\s|\s\Z|[\x1c-\x1f]")
+#: Most pieces: a space and a word of Latin letters that case folding leaves single characters,
+#: perhaps with marks (an apostrophe may start a contraction), perhaps with a second word on a new line.
+_LETTERS, _MARKS = "([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)", r"([!-&(-/:-@\[-`{-~]*)"
+_WORD = re.compile(rf" {_LETTERS}{_MARKS}(?:\n{_LETTERS}{_MARKS})?")
+#: Byte-level vocabularies write each byte as a character: printable Latin-1 as itself, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -23,17 +32,41 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def shared_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
+    """A tokenizer file for ``worker_encoder``."""
+    return spark.sparkContext.broadcast({"json": tokenizer_json(name, folder)})
+
+
+def worker_encoder(shared: Broadcast) -> TextEncoder:
+    """The encoder of this worker process.
+
+    A worker keeps a broadcast value from task to task, and so the words
+    that it has encoded.
+    """
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["json"])
+    return shared.value["encoder"]
+
+
+class _WhiteSpaceRun(Exception):
+    """A space stands beside other white space, so the text can't be cut there."""
+
+
 class _Pieces(dict):
     """Ids (little-endian unsigned 32-bit) of a piece that follows a space."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(" " + piece)
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise _WhiteSpaceRun
+        ids = self.older.get(piece) or self.encode(" " + piece)
         if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= MAX_REMEMBERED:
+            if len(self) >= GENERATION:  # words in use move on, the others go with their generation
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -51,34 +84,36 @@ class TextEncoder:
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = self.tokenizer.model
         self.space = self.split(" a")[0][0][:-1]
-        self.tokens: dict[str, bytes] = {}
+        self.line_break = [token for token, _ in self.split(self.normalize("a\nb"))[1:-1]]
+        self.fold = str.lower if self.normalize("A") == "a" else str
         self.after_space = _Pieces(self._piece)
 
     def _pre_tokens(self, piece: str) -> list[str]:
-        piece = self.normalize(piece)
-        word = piece[1:].rstrip(",.")
-        if piece[0] == " " and word.isascii() and word.isalpha():  # most pieces: one word, perhaps with a mark
-            marks = piece[len(word) + 1 :]
-            return [self.space + word, marks] if marks else [self.space + word]
-        return [token for token, _ in self.split(piece)]
+        word = _WORD.fullmatch(piece)
+        if not word:
+            return [token for token, _ in self.split(self.normalize(piece))]
+        first, marks, second, more_marks = word.groups()
+        tokens = [self.space + self._letters(first), marks]
+        if second:
+            tokens += [*self.line_break, self._letters(second), more_marks]
+        return [token for token in tokens if token]
+
+    def _letters(self, word: str) -> str:
+        word = self.fold(word)
+        return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
 
     def _piece(self, piece: str) -> bytes:
-        out = []
-        for token in self._pre_tokens(piece):
-            ids = self.tokens.get(token)
-            if ids is None:
-                ids = np.array([t.id for t in self.model.tokenize(token)], "<u4").tobytes()
-                if len(self.tokens) >= MAX_REMEMBERED:
-                    self.tokens.clear()
-                if len(token) <= _LONGEST_REMEMBERED:
-                    self.tokens[token] = ids
-            out.append(ids)
-        return b"".join(out)
+        ids = [found.id for token in self._pre_tokens(piece) for found in self.model.tokenize(token)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _RUNS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
-        return self._piece(first) + b"".join(map(self.after_space.__getitem__, rest))
+        try:
+            if first[:1].isspace() or first[-1:].isspace() or not first:
+                raise _WhiteSpaceRun
+            return self._piece(first) + b"".join(map(self.after_space.__getitem__, rest))
+        except _WhiteSpaceRun:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return pack(f"<{len(ids)}I", *ids)

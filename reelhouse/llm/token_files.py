@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.token_encoder import TextEncoder, tokenizer_json
+from reelhouse.llm.token_encoder import shared_tokenizer, worker_encoder
 from reelhouse.session import Scratch, fresh_dir
 from reelhouse.sources.catalogue import read_table
 
@@ -30,7 +30,7 @@ def file_schema(sequence: int) -> pa.Schema:
     return pa.schema([("ids", pa.list_(pa.uint32(), sequence)), ("mask", pa.list_(pa.uint8(), sequence)), ("doc_ids", pa.list_(pa.int64()))])
 
 
-def _writer(json: str, folder: str, end_id: int, sequence: int):
+def _writer(tokenizer: Broadcast, folder: str, end_id: int, sequence: int):
     schema = file_schema(sequence)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -48,7 +48,7 @@ def _writer(json: str, folder: str, end_id: int, sequence: int):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write one file; report it only once it is complete."""
-        context, encoder = TaskContext.get(), TextEncoder(json)
+        context, encoder = TaskContext.get(), worker_encoder(tokenizer)
         store, place = fs.FileSystem.from_uri(folder)
         name = f"{context.partitionId():06d}-{context.taskAttemptId()}.arrow"  # a repeated task writes a file of its own
         sink = writer = None
@@ -98,7 +98,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER,
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select("doc_id", "text").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
     files = scratch.save(ordered.mapInArrow(
-        _writer(tokenizer_json(tokenizer, tokenizer_dir), folder, end_id, sequence), "file string, part int, documents long, tokens long"
+        _writer(shared_tokenizer(docs.sparkSession, tokenizer, tokenizer_dir), folder, end_id, sequence), "file string, part int, documents long, tokens long"
     ))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
