@@ -3,10 +3,9 @@
 Two actors are co-stars when they share a film.  Rather than materialising
 actor pairs -- quadratic in a film's cast -- these operators walk the
 bipartite actor-film graph: one hop member -> group -> member equals one
-co-star link.  Each round is two grouped aggregations over the edge list,
-so a film with a huge cast or an actor in many films only ever meets
-partial aggregates.  Lineage is cut every round with reliable checkpoints
-in the shared checkpoint folder, so a lost executor costs one round.
+co-star link, and a film with a huge cast or an actor in many films only
+ever meets partial aggregates.  Lineage is cut every round in the shared
+checkpoint folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -14,34 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.components import linked_components
 from reelhouse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 1000
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame, member: str, group: str) -> DataFrame:
     """Label each vertex with the smallest vertex id in its connected component.
 
+    Each group links its members to its smallest one, so links number as the
+    edges do, and long chains fold in a logarithmic number of rounds.
+
     ``vertices`` has one column ``member``; ``edges`` are distinct
     (member, group) pairs.  Returns (member, component).
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = vertices.select(F.col(member).alias("v"), F.col(member).alias("label")).distinct().checkpoint()
-    links = edges.select(F.col(member).alias("v"), F.col(group).alias("g")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        group_label = links.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
-        offered = links.join(group_label, "g").groupBy("v").agg(F.min("gl").alias("offer"))
-        updated = (
-            labels.join(offered, "v", "left")
-            .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias(member), F.col("label").alias("component"))
+    lowest = edges.groupBy(group).agg(F.min(member).alias("low"))
+    links = edges.join(lowest, group).select(F.col(member).alias("a"), F.col("low").alias("b"))
+    found = linked_components(links)
+    return vertices.select(member).distinct().join(found.withColumnRenamed("node", member), member, "left").select(
+        member, F.coalesce("component", member).alias("component")
+    )
 
 
 def hops_from(source, vertices: DataFrame, edges: DataFrame, member: str, group: str) -> DataFrame:
@@ -60,7 +50,7 @@ def hops_from(source, vertices: DataFrame, edges: DataFrame, member: str, group:
     frontier = reached
     seen_groups = spark.createDataFrame([], "g " + links.schema["g"].dataType.simpleString())
     degree = 0
-    for _ in range(MAX_ROUNDS):
+    while True:
         degree += 1
         groups = (
             links.join(frontier.select("v"), "v", "left_semi").select("g").distinct()

@@ -177,7 +177,7 @@ FROM category GROUP BY 1 HAVING count(DISTINCT category_id) >= 2
 def film_title_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Titles (case and surrounding spaces ignored) shared by several films."""
     t = Tables(spark, root)
-    norm = F.upper(F.regexp_replace("title", r"^\s+|\s+$", ""))
+    norm = F.upper(F.regexp_replace("title", r"(?U)^\s+|\s+$", ""))
     return (
         t("film", "title")
         .where(F.col("title").isNotNull())

@@ -16,8 +16,7 @@ the surviving pages into records -- all as Spark jobs:
 
 Paging rules:
 
-* per page the answer with the highest attempt counts, and at most
-  ``MAX_RETRIES`` retries are made (later attempts are ignored);
+* per page the answer with the highest attempt counts;
 * a run succeeds when pages 1..n answered 200 with a JSON array and page
   n+1 answered 404 (short or empty pages do not end it);
 * any other final answer (401, 429, 5xx, a body that is not a JSON array)
@@ -37,9 +36,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.sources.catalogue import read_table
 
-# Transient answers are retried at most this many times per page.
-MAX_RETRIES = 3
-
 RUN_KEY = ["source", "ds", "run_started_at"]
 DAY_KEY = ["source", "ds"]
 
@@ -86,7 +82,7 @@ def shape_answers(api: DataFrame) -> DataFrame:
 
 
 def final_page_answers(answers: DataFrame) -> DataFrame:
-    """One row per (run, page): the answer of the highest counted attempt.
+    """One row per (run, page): the answer of the highest attempt.
 
     One ``max_by`` per field keeps every aggregation buffer fixed-width, so
     Spark uses hash aggregation with map-side partial aggregates.  The key
@@ -97,7 +93,7 @@ def final_page_answers(answers: DataFrame) -> DataFrame:
     last = [F.max_by(c, "attempt").alias(c) for c in ("response_id", "status", "elements", "received_at")]
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, "attempt"]])
     return (
-        answers.where(present & (F.col("attempt") <= MAX_RETRIES + 1))
+        answers.where(present)
         .groupBy(*keys)
         .agg(*last, F.max("attempt").alias("attempt"))
     )
@@ -238,7 +234,7 @@ WITH answers AS (
   SELECT response_id, source, CAST(ds AS DATE) AS ds, run_started_at, page, attempt, status, body, received_at,
          CASE WHEN status = 200 AND json_valid(body)
               THEN CASE WHEN json_type(body) = 'ARRAY' THEN CAST(json_array_length(body) AS BIGINT) END END AS elements
-  FROM api_responses WHERE attempt <= 4),
+  FROM api_responses),
 final_pages AS (
   SELECT * FROM answers
   QUALIFY row_number() OVER (PARTITION BY source, ds, run_started_at, page ORDER BY attempt DESC) = 1),

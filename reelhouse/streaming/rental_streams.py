@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from reelhouse.operators.ordered_scan import merge_intervals, sessionize
 from reelhouse.session import fresh_dir
 from reelhouse.sinks.zones import replace_partitions
-from reelhouse.streaming.sources import run_available, stream_table
+from reelhouse.sources.catalogue import read_table
+from reelhouse.streaming.sources import run_available, stream_folder, stream_table
 
 
 def _versioned_writer(target: str):
@@ -79,10 +80,18 @@ def rental_counts_with_watermark(
     spark: SparkSession, root: str, checkpoint: str | None = None, target: str | None = None, delay: str = "1 day"
 ) -> DataFrame:
     """Hourly rental counts that ignore rows arriving more than ``delay`` behind
-    the latest rental time seen; the watermark also bounds the state kept."""
+    the latest rental time seen; the watermark also bounds the state kept.
+
+    Rentals are landed quarter by quarter in the order they were keyed in,
+    and the stream catches up after each landing, as it would live.
+    """
     base = fresh_dir(spark, "hourly-counts-watermark")
-    target = target or f"{base}/table"
-    run_hourly_counts(stream_table(spark, root, "rental"), checkpoint or f"{base}/checkpoint", target, delay)
+    target, checkpoint = target or f"{base}/table", checkpoint or f"{base}/checkpoint"
+    rentals = read_table(spark, root, "rental", "rental_date", "last_update")
+    quarter = F.date_trunc("quarter", "last_update")
+    for row in rentals.select(quarter.alias("q")).distinct().orderBy("q").collect():  # one row per quarter
+        rentals.where(quarter.eqNullSafe(F.lit(row.q))).write.mode("append").parquet(f"{base}/landed")
+        run_hourly_counts(stream_folder(spark, f"{base}/landed", rentals.schema), checkpoint, target, delay)
     return read_hourly_counts(spark, target)
 
 

@@ -74,6 +74,7 @@ def process_answers(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id:
             F.count(F.when(F.col("reason").isNull(), True)).alias("records"),
             F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("price")).cast("long")), F.lit(0))
             .cast("long").alias("revenue"),
+            F.count("reason").alias("invalid"),
         )
         replace_partitions(totals, _totals(lake), "parquet", DAY_KEY)
     finally:
@@ -89,14 +90,19 @@ def run_incremental(spark: SparkSession, answers: DataFrame, lake: Lake, checkpo
     run_available(answers.writeStream.foreachBatch(handle), checkpoint)
 
 
-def read_day_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+def _day_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     try:
-        df = spark.read.schema("records long, revenue long, source string, ds date").parquet(_totals(lake))
+        df = spark.read.schema("records long, revenue long, invalid long, source string, ds date").parquet(_totals(lake))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], "source string, ds date, records long, revenue long")
-    return df.where(F.col("records") > 0).select("source", "ds", "records", "revenue")
+        return spark.createDataFrame([], "source string, ds date, records long, revenue long, invalid long")
+    return df
+
+
+def read_day_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Valid records and revenue of each day that has any."""
+    return _day_totals(spark, lake).where("records > 0").select("source", "ds", "records", "revenue")
 
 
 def _run(spark: SparkSession, root: str, lake: str | Lake | None, checkpoint: str | None) -> Lake:
@@ -108,8 +114,14 @@ def _run(spark: SparkSession, root: str, lake: str | Lake | None, checkpoint: st
 def incremental_stage_sales(
     spark: SparkSession, root: str, lake: str | Lake | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Keep the raw and staged zones current from the answer stream; return the staged rows."""
-    return zones.read_staged(spark, _run(spark, root, lake, checkpoint))
+    """Keep the raw and staged zones current from the answer stream; return the staged rows.
+
+    A day whose surviving run holds an invalid record has no staged rows,
+    even if an earlier run of that day was staged before.
+    """
+    lk = _run(spark, root, lake, checkpoint)
+    valid = _day_totals(spark, lk).where("invalid = 0").select("source", "ds")
+    return zones.read_staged(spark, lk).join(valid, ["source", "ds"], "left_semi")
 
 
 def sales_running_revenue_stream(

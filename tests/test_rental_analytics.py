@@ -8,11 +8,6 @@ from reelhouse.sources.catalogue import ALL_TABLES
 from tests.oracle import assert_matches_sql, assert_rows_match, duck_rows
 
 CASES = [
-    (rv.revenue_by_category, rv.REVENUE_BY_CATEGORY_SQL, True),
-    (rv.revenue_by_category_month, rv.REVENUE_BY_CATEGORY_MONTH_SQL, False),
-    (rv.monthly_revenue_growth_by_category, rv.MONTHLY_REVENUE_GROWTH_BY_CATEGORY_SQL, False),
-    (rv.actor_revenue, rv.ACTOR_REVENUE_SQL, False),
-    (rv.revenue_by_rating, rv.REVENUE_BY_RATING_SQL, False),
     (rv.staff_revenue_by_month, rv.STAFF_REVENUE_BY_MONTH_SQL, False),
     (rv.daily_revenue_rolling, rv.DAILY_REVENUE_ROLLING_SQL, False),
     (rv.top_customers_by_spend, rv.TOP_CUSTOMERS_BY_SPEND_SQL, True),

@@ -96,6 +96,27 @@ def test_watermark_drops_only_late_rows(spark, sf001):
     full = {r.window_start: r.rentals for r in rs.rental_hourly_counts_stream(spark, sf001).collect()}
     assert kept and set(kept) <= set(full)
     assert all(kept[w] <= full[w] for w in kept)
+    assert sum(kept.values()) < sum(full.values())
+
+
+def test_folder_tables_stream_completely(spark, sf001, tmp_path):
+    rentals = spark.read.parquet(f"{sf001}/rental.parquet")
+    rentals.repartition(3).write.parquet(f"{tmp_path}/rental.parquet")
+    assert sum(r.rentals for r in rs.rental_hourly_counts_stream(spark, str(tmp_path)).collect()) == rentals.count()
+
+
+def test_rejected_rerun_clears_the_staged_day(spark, tmp_path):
+    from tests.test_sales_ingest import NOT_FOUND, LogBuilder, _sale
+
+    # made-up answers: a valid run, then a later run with a numeric client
+    schema, lake = None, Lake(str(tmp_path / "lake"))
+    for number, (day, client) in enumerate([("2024-01-02 01:00", "ann"), ("2024-01-03 01:00", 7)]):
+        log = LogBuilder()
+        log.answer("2024-01-01", day, 1, 200, [_sale(1, client=client)])
+        log.answer("2024-01-01", day, 2, 404, NOT_FOUND)
+        root = log.write(tmp_path / f"t{number}")
+        rows = ss.incremental_stage_sales(spark, root, lake, str(tmp_path / f"cp{number}"))
+        assert rows.count() == 1 - number
 
 
 def test_stream_revenue_ignores_rejected_records(spark, tmp_path):
