@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from struct import pack
 
 from pyspark import Broadcast
@@ -86,26 +87,31 @@ class TextEncoder:
         self.space = self.split(" a")[0][0][:-1]
         self.line_break = [token for token, _ in self.split(self.normalize("a\nb"))[1:-1]]
         self.fold = str.lower if self.normalize("A") == "a" else str
+        self.marks = lru_cache(10_000)(lambda marks: self._ids([marks]) if marks else b"")
         self.after_space = _Pieces(self._piece)
 
-    def _pre_tokens(self, piece: str) -> list[str]:
+    def _ids(self, tokens: list[str]) -> bytes:
+        ids = [found.id for token in tokens for found in self.model.tokenize(token)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _piece(self, piece: str) -> bytes:
         word = _WORD.fullmatch(piece)
         if not word:
-            return [token for token, _ in self.split(self.normalize(piece))]
+            return self._ids([token for token, _ in self.split(self.normalize(piece))])
         first, marks, second, more_marks = word.groups()
-        tokens = [self.space + self._letters(first), marks]
+        folded = self.fold(first)
+        if len(folded) + 1 == len(piece) and folded == first:
+            return self._ids([self.space + self._letters(folded)])
+        ids = self.after_space[folded] + self.marks(marks)  # the bare word is often known
         if second:
-            tokens += [*self.line_break, self._letters(second), more_marks]
-        return [token for token in tokens if token]
+            folded = self.fold(second)
+            ids += self._ids([*self.line_break, self._letters(folded)]) if self.space else self.after_space[folded]
+            ids += self.marks(more_marks)
+        return ids
 
     def _letters(self, word: str) -> str:
-        word = self.fold(word)
         return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
 
-    def _piece(self, piece: str) -> bytes:
-        ids = [found.id for token in self._pre_tokens(piece) for found in self.model.tokenize(token)]
-        return pack(f"<{len(ids)}I", *ids)
-
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""

@@ -1,10 +1,11 @@
 """Token ids in Arrow stream files of equal-length sequences.
 
 Each file holds the documents of one range of ascending ids.  A record
-batch holds sequences as fixed-size lists: ``ids`` and a ``mask`` that is 1
-for a token, 2 for a document's last token and 0 for padding, which only a
-file's last sequence has.  ``doc_ids`` lists the documents that end in the
-sequence.  A memory-mapped file gives any sequence without copying.
+batch holds sequences as fixed-size lists: ``ids`` (16 bits each if the
+vocabulary fits), ``mask``, false for the padding that only a file's last
+sequence has, and ``ends``, true for a document's last token.  ``doc_ids``
+lists the documents that end in the sequence.  A memory-mapped file gives
+any sequence without copying.
 """
 
 from __future__ import annotations
@@ -26,29 +27,31 @@ from reelhouse.sources.catalogue import read_table
 SEQUENCE, BATCH_SEQUENCES, END_ID, TOKENIZER = 1024, 256, 2, "word_bpe_49k.json"
 
 
-def file_schema(sequence: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), sequence)), ("mask", pa.list_(pa.uint8(), sequence)), ("doc_ids", pa.list_(pa.int64()))])
+def file_schema(sequence: int, vocabulary: int) -> pa.Schema:
+    flags = pa.list_(pa.bool_(), sequence)
+    ids = pa.list_(pa.uint16() if vocabulary <= 1 << 16 else pa.uint32(), sequence)
+    return pa.schema([("ids", ids), ("mask", flags), ("ends", flags), ("doc_ids", pa.list_(pa.int64()))])
 
 
 def _writer(tokenizer: Broadcast, folder: str, end_id: int, sequence: int):
-    schema = file_schema(sequence)
     end = np.array([end_id], "<u4").tobytes()
 
-    def batch_of(ids: np.ndarray, lasts: np.ndarray, doc_ids: list) -> pa.RecordBatch:
+    def batch_of(schema: pa.Schema, ids: np.ndarray, lasts: np.ndarray, doc_ids: list) -> pa.RecordBatch:
         """Whole sequences; ``lasts`` are the places of documents' last ids."""
         padded = -(-len(ids) // sequence) * sequence
-        mask = np.zeros(padded, np.uint8)
-        mask[: len(ids)] = 1
-        mask[lasts] = 2
+        ends = np.zeros(padded, bool)
+        ends[lasts] = True
         bounds = np.searchsorted(lasts, np.arange(0, padded + 1, sequence)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(doc_ids, pa.int64()))
-        values = pa.array(np.concatenate([ids, np.zeros(padded - len(ids), np.uint32)]))
-        arrays = [pa.FixedSizeListArray.from_arrays(v, sequence) for v in (values, pa.array(mask))]
+        values = np.zeros(padded, schema.field("ids").type.value_type.to_pandas_dtype())
+        values[: len(ids)] = ids
+        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(v), sequence) for v in (values, np.arange(padded) < len(ids), ends)]
         return pa.RecordBatch.from_arrays([*arrays, lists], schema=schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write one file; report it only once it is complete."""
         context, encoder = TaskContext.get(), worker_encoder(tokenizer)
+        schema = file_schema(sequence, max(end_id + 1, encoder.tokenizer.get_vocab_size()))
         store, place = fs.FileSystem.from_uri(folder)
         name = f"{context.partitionId():06d}-{context.taskAttemptId()}.arrow"  # a repeated task writes a file of its own
         sink = writer = None
@@ -59,7 +62,7 @@ def _writer(tokenizer: Broadcast, folder: str, end_id: int, sequence: int):
             ids = np.frombuffer(b"".join(parts), "<u4")
             ends = np.array(lasts, np.int64)
             done = int(np.searchsorted(ends, size))
-            writer.write_batch(batch_of(ids[:size], ends[:done], doc_ids[:done]))
+            writer.write_batch(batch_of(schema, ids[:size], ends[:done], doc_ids[:done]))
             parts, lasts, doc_ids, held = [ids[size:].tobytes()], (ends[done:] - size).tolist(), doc_ids[done:], held - size
 
         for batch in batches:
@@ -112,8 +115,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             length = checksum = 0
             with store.open_input_stream(place) as source:
                 for sequences in pa.ipc.open_stream(source):
-                    ids = sequences.column("ids").flatten().to_numpy()
-                    ends = np.flatnonzero(sequences.column("mask").flatten().to_numpy() == 2) + 1
+                    mask = sequences.column("mask").flatten().to_numpy(zero_copy_only=False)
+                    ids = sequences.column("ids").flatten().to_numpy()[mask].astype("<u4")
+                    ends = np.flatnonzero(sequences.column("ends").flatten().to_numpy(zero_copy_only=False)) + 1
                     rows, at = [], 0
                     for doc_id, end in zip(sequences.column("doc_ids").flatten().to_pylist(), ends.tolist()):
                         length += end - at
