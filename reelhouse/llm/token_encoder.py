@@ -117,9 +117,10 @@ class TextEncoder:
             return b""
         first, *rest = text.split(" ")
         try:
-            if first[:1].isspace() or first[-1:].isspace() or not first:
+            if first[:1].isspace() or first[-1:].isspace():
                 raise _WhiteSpaceRun
-            return self._piece(first) + b"".join(map(self.after_space.__getitem__, rest))
+            start = self._piece(first) if first else b""  # nothing stands before a leading space
+            return start + b"".join(map(self.after_space.__getitem__, rest))
         except _WhiteSpaceRun:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return pack(f"<{len(ids)}I", *ids)
