@@ -1,8 +1,8 @@
 """Reports on extraction runs: what was fetched, what failed, what survived.
 
 All of them start from the per-run verdicts of
-:mod:`reelhouse.sources.api_log` -- one row per run, computed without
-reading page bodies -- so they stay cheap however many records a day holds.
+:mod:`reelhouse.sources.api_log` -- one row per run, computed in one
+pass over the answers -- so they stay cheap however many records a day holds.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def sales_ingest_audit(
     so no cross join is planned.
     """
     lo, hi = day_range(start, end)
-    v = AnswerLog(spark, root, None, lo, hi).verdicts()
+    v = AnswerLog(spark, root, None, lo, hi).verdicts
     per_day = v.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(~F.col("succeeded"), True)).alias("failed_runs"),
@@ -65,7 +65,7 @@ FROM grid g LEFT JOIN per_day p USING (source, ds)
 
 def sales_refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every run of the days fetched more than once: outcome, size and survivor."""
-    v = AnswerLog(spark, root).verdicts()
+    v = AnswerLog(spark, root).verdicts
     runs_per_day = F.count(F.lit(1)).over(Window.partitionBy(*DAY_KEY))
     return v.withColumn("n", runs_per_day).where(F.col("n") >= 2).select(
         "source", "ds", "run_started_at",
@@ -99,7 +99,7 @@ def sales_api_error_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("attempt") > 1, True)).alias("retries"),
         F.count(F.when((status == 200) & F.try_parse_json("body").isNull(), True)).alias("cut_off"),
     )
-    runs = log.verdicts().groupBy("source").agg(
+    runs = log.verdicts.groupBy("source").agg(
         F.count(F.lit(1)).alias("runs"), F.count(F.when(~F.col("succeeded"), True)).alias("failed_runs")
     )
     return answers.join(runs, "source", "left").select(

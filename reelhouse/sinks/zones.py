@@ -81,8 +81,18 @@ class Lake:
         return f"{self.root}/published/{source}/sales/v1"
 
 
-def replace_partitions(df: DataFrame, path: str, fmt: str, partition_by: list[str], **options: str) -> None:
-    """Write ``df`` so that exactly the partitions it holds are replaced."""
+def replace_partitions(
+    df: DataFrame, path: str, fmt: str, partition_by: list[str], cluster: bool = True, **options: str
+) -> None:
+    """Write ``df`` so that exactly the partitions it holds are replaced.
+
+    Rows are brought together by partition first, so that a day becomes a few
+    files and not one per task; Spark splits a day that is too large for one
+    task.  ``cluster=False`` writes rows from where they are, for wide rows
+    that already arrive by day.
+    """
+    if cluster:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for key, value in options.items():
         writer = writer.option(key, value)

@@ -6,13 +6,13 @@ for a (source, requested date).  A *run* is the rows sharing
 whether it succeeded, and for every day which run survives, and then turns
 the surviving pages into records -- all as Spark jobs:
 
-* The verdicts are computed from a narrow projection (no page bodies):
-  one partial aggregation per page, one per run, one small window per day.
-  Hot days (a sales peak holding a large share of answers) only ever meet
-  partial aggregates, so they cannot overload one task.
-* Bodies are read a second time and joined to the surviving page ids on
-  ``response_id`` -- a unique, evenly spread key -- so even a skewed day's
-  pages are spread over all tasks, and only surviving pages are parsed.
+* One pass reads every answer, counts the entries of its body and writes one
+  narrow row per page.  Verdicts come from that table: one aggregation per
+  run and one small window per day, so a hot day only ever meets partial
+  aggregates and cannot overload one task.
+* A second pass reads the bodies of surviving runs and parses them where the
+  file is read.  The list of surviving runs goes to the bodies, which stay in
+  place for as long as Spark measures that list as small.
 
 Paging rules:
 
@@ -29,15 +29,17 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import Scratch
 from reelhouse.sources.catalogue import read_table
 
 RUN_KEY = ["source", "ds", "run_started_at"]
 DAY_KEY = ["source", "ds"]
+PAGE_KEY = [*RUN_KEY, "page"]
 
 _DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -84,18 +86,14 @@ def shape_answers(api: DataFrame) -> DataFrame:
 def final_page_answers(answers: DataFrame) -> DataFrame:
     """One row per (run, page): the answer of the highest attempt.
 
-    One ``max_by`` per field keeps every aggregation buffer fixed-width, so
-    Spark uses hash aggregation with map-side partial aggregates.  The key
-    columns are never NULL; saying so keeps every consumer of this table on
-    the same plan, so it is computed once and its exchange reused.
+    ``full_answers`` counts the page's answers with status 200.  One
+    ``max_by`` per field keeps every aggregation buffer fixed-width, so
+    Spark uses hash aggregation with map-side partial aggregates.
     """
-    keys = [*RUN_KEY, "page"]
     last = [F.max_by(c, "attempt").alias(c) for c in ("response_id", "status", "elements", "received_at")]
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, "attempt"]])
-    return (
-        answers.where(present)
-        .groupBy(*keys)
-        .agg(*last, F.max("attempt").alias("attempt"))
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*PAGE_KEY, "attempt"]])
+    return answers.where(present).groupBy(*PAGE_KEY).agg(
+        *last, F.max("attempt").alias("attempt"), F.count_if(F.col("status") == 200).alias("full_answers")
     )
 
 
@@ -153,37 +151,12 @@ def with_survivor(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("survives", F.coalesce(candidate & (F.col("run_started_at") == latest), F.lit(False)))
 
 
-def surviving_pages(final_pages: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """(response_id, source, ds, page) of every page holding surviving records."""
-    keep = verdicts.where("survives").select(*RUN_KEY, "end_page")
-    return (
-        final_pages.join(keep, RUN_KEY)
-        .where(F.col("page") < F.col("end_page"))
-        .select("response_id", "source", "ds", "page")
-    )
-
-
-def records_of_pages(bodies: DataFrame, pages: DataFrame) -> DataFrame:
-    """Explode the bodies of ``pages`` into (source, ds, page, pos, record).
-
-    ``bodies`` is (response_id, body).  ``record`` is each array element as
-    JSON text with every field, unknown ones included, and non-ASCII text
-    unescaped.
-    """
-    # Shuffle both sides on the unique response id and build on the page
-    # list: bodies are never broadcast, and a hot day's pages spread evenly.
-    return (
-        bodies.join(pages.hint("shuffle_hash"), "response_id")
-        .select("source", "ds", "page", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record"))
-        .select("source", "ds", F.col("page").cast("int"), F.col("pos").cast("int"), "record")
-    )
-
-
 class AnswerLog:
     """The answer log of one table folder, optionally narrowed to some days.
 
     Narrowing by source and date happens before any aggregation, so the
-    filters reach the Parquet scan.
+    filters reach the Parquet scan.  What several steps need -- final pages
+    and run verdicts -- is written once to the shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, source: str | None = None,
@@ -196,6 +169,7 @@ class AnswerLog:
         self.start = start
         self.end = end
         self.frame = frame
+        self.scratch = Scratch(spark, "answer-log")
 
     def log(self) -> DataFrame:
         """The stored answers of the chosen days; filters act on stored columns."""
@@ -211,19 +185,40 @@ class AnswerLog:
             df = df.where(F.col("ds") <= self.end.isoformat())
         return df
 
-    def answers(self) -> DataFrame:
-        return shape_answers(self.log())
-
-    def final_pages(self) -> DataFrame:
-        return final_page_answers(self.answers())
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The final answer of every page, without its body."""
+        return self.scratch.save(final_page_answers(shape_answers(self.log())))
 
+    @cached_property
     def verdicts(self) -> DataFrame:
-        return with_survivor(run_verdicts(self.final_pages()))
-
-    def raw_records(self) -> DataFrame:
-        final = self.final_pages()
-        pages = surviving_pages(final, with_survivor(run_verdicts(final)))
-        return records_of_pages(self.log().select("response_id", "body"), pages)
+        """One row per run: its outcome, and whether it survives for its day."""
+        return self.scratch.save(with_survivor(run_verdicts(self.pages)))
+
+    def raw_records(self, runs: DataFrame | None = None) -> DataFrame:
+        """(source, ds, page, pos, record) of the surviving runs, or of ``runs``, a part of them.
+
+        ``record`` is each array element as JSON text with every field,
+        unknown ones included, and non-ASCII text unescaped.
+        """
+        runs = self.verdicts.where("survives") if runs is None else runs
+        bodies = (
+            self.log().where((F.col("status") == 200) & F.col("attempt").isNotNull())
+            .select("source", F.to_date("ds").alias("ds"), "run_started_at", "page", "attempt", "response_id", "body")
+            .join(runs.select(*RUN_KEY, "end_page"), RUN_KEY)
+            .where(F.col("page") < F.col("end_page"))
+        )
+        # A page that was answered in full more than once counts once, with its last answer.
+        repeated = self.scratch.save(
+            self.pages.where("full_answers > 1").select(*PAGE_KEY, "attempt", "response_id")
+        )
+        if not repeated.isEmpty():
+            last = bodies.join(repeated, [*PAGE_KEY, "attempt", "response_id"], "left_semi").dropDuplicates(PAGE_KEY)
+            bodies = bodies.join(repeated, PAGE_KEY, "left_anti").unionByName(last.select(*bodies.columns))
+        return bodies.select(
+            "source", "ds", F.col("page").cast("int"),
+            F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record"),
+        )
 
 
 # DuckDB SQL stating the same paging rules over the stored answer log; the

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.jobs.sales_ingest import stage
+from reelhouse.jobs.sales_ingest import raw_of_days, stage
 from reelhouse.plans.sales_reports import typed_records
 from reelhouse.session import fresh_dir
 from reelhouse.sinks import zones
@@ -43,15 +43,14 @@ def _touched_answers(spark: SparkSession, lake: Lake, batch: DataFrame) -> DataF
     """Every landed answer of the days this batch touched.
 
     The answer table is partitioned by (source, ds, batch_id); the batch's
-    distinct days -- a short key list -- become partition filters, so only
-    those days' folders are read, however long the history grows.
+    dates -- one short value per calendar day, whatever the number of
+    sources -- become a partition filter, so only those dates' folders are
+    read, however long the history grows.
     """
     touched = batch.select("source", "ds").distinct()
-    keys = touched.collect()
+    dates = [r.ds for r in touched.select("ds").distinct().collect()]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields) + ", batch_id long"
-    landed = spark.read.schema(schema).parquet(_landed(lake)).where(
-        F.col("source").isin(sorted({k.source for k in keys})) & F.col("ds").isin(sorted({k.ds for k in keys}))
-    )
+    landed = spark.read.schema(schema).parquet(_landed(lake)).where(F.col("ds").isin(dates))
     return landed.join(touched, ["source", "ds"], "left_semi").drop("batch_id")
 
 
@@ -60,16 +59,17 @@ def process_answers(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id:
     batch = batch.select(*ANSWER_COLUMNS).persist()
     try:
         replace_partitions(
-            batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"]
+            batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"],
+            cluster=False,
         )
         log = AnswerLog(spark, None, frame=_touched_answers(spark, lake, batch))
 
         records = log.raw_records()
         zones.write_raw(records, lake)
-        survivors = log.verdicts().where("survives").select(*DAY_KEY)
+        survivors = log.verdicts.where("survives").select(*DAY_KEY)
         stage(spark, lake, survivors)
 
-        valid = typed_records(zones.read_raw(spark, lake).join(survivors, DAY_KEY, "left_semi"))
+        valid = typed_records(raw_of_days(spark, lake, survivors))
         totals = valid.groupBy(*DAY_KEY).agg(
             F.count(F.when(F.col("reason").isNull(), True)).alias("records"),
             F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("price")).cast("long")), F.lit(0))

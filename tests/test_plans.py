@@ -1,7 +1,11 @@
 """The physical plans keep the shapes the queries are written for."""
 
+import re
+
+from reelhouse.jobs import sales_ingest
 from reelhouse.plans import rental_questions as q
-from reelhouse.plans import stock
+from reelhouse.plans import sales_reports, stock
+from reelhouse.sinks.zones import Lake
 
 
 def plan(df) -> str:
@@ -38,8 +42,6 @@ def test_only_top_k_results_are_broadcast_by_hint(spark, sf001):
 
 
 def test_rentals_are_aggregated_before_joining_inventory(spark, sf001):
-    import re
-
     text = formatted(stock.inventory_turnover(spark, sf001))
     assert re.search(r"Keys \[1\]: \[inventory_id#\d+L\]", text), "rentals are counted per copy first"
 
@@ -47,3 +49,18 @@ def test_rentals_are_aggregated_before_joining_inventory(spark, sf001):
 def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
     text = plan(stock.top_films_per_category(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_page_bodies_are_never_shuffled(spark, sf001):
+    text = formatted(sales_reports.sale_records(spark, sf001))
+    assert text.count("body:string") == 1, "bodies are read once for their records"
+    assert not re.search(r"\) (Exchange|Sort|BroadcastExchange)\s*\nInput[^\n]*\bbody#", text)
+
+
+def test_staging_reads_only_the_days_in_hand(spark, sf001, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    sales_ingest.backfill_sales_range(spark, sf001, lake=lake)
+    day = spark.sql("SELECT 'src1' AS source, DATE '2022-09-09' AS ds")
+    text = formatted(sales_ingest.raw_of_days(spark, lake, day))
+    filters = re.search(r"PartitionFilters: ([^\n]*)", text).group(1)
+    assert "2022-09-09" in filters and "src1" in filters

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from reelhouse.jobs import sales_ingest as si
-from reelhouse.sinks.zones import Lake, read_staged
+from reelhouse.sinks.zones import Lake, read_staged, write_raw
 from tests.oracle import assert_matches_sql
 
 DAY_JOBS = [
@@ -13,6 +13,7 @@ DAY_JOBS = [
     (si.stage_sales_day, si.STAGE_SALES_DAY_SQL, ()),
     (si.extract_stage_day, si.STAGE_SALES_DAY_SQL, ()),
     (si.publish_sales_day, si.PUBLISH_SALES_DAY_SQL, (4,)),
+    (si.publish_sales_range, si.PUBLISH_SALES_RANGE_SQL, (4,)),
     (si.backfill_sales_range, si.BACKFILL_SALES_RANGE_SQL, ()),
     (si.stage_sales_quarantine, si.STAGE_SALES_QUARANTINE_SQL, ()),
     (si.sales_day_outcomes, si.SALES_DAY_OUTCOMES_SQL, ()),
@@ -245,3 +246,51 @@ def test_quarantine_zone_keeps_reason_and_raw_record(spark, tmp_path):
         (2, "purchase_date", {"client": "x", "price": 3}),
     ]
     assert [r.client for r in read_staged(spark, lake).collect()] == ["Client 1"]
+
+
+def test_published_range_replaces_each_day_on_its_own(spark, tmp_path):
+    log = LogBuilder()
+    for source in ("src1", "src2"):
+        for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+            log.answer(day, day + " 23:00", 1, 200, [_sale(1), _sale(2)], source=source)
+            log.answer(day, day + " 23:00", 2, 404, NOT_FOUND, source=source)
+    lake = Lake(str(tmp_path / "lake"))
+    si.publish_sales_range(spark, log.write(tmp_path / "v1"), "2024-01-01", "2024-01-03", lake=lake)
+
+    later = LogBuilder()
+    # src1: the first day shrinks, the second is rejected; the third lies outside the range
+    later.answer("2024-01-01", "2024-01-05 01:00", 1, 200, [_sale(9)])
+    later.answer("2024-01-01", "2024-01-05 01:00", 2, 404, NOT_FOUND)
+    later.answer("2024-01-02", "2024-01-05 01:00", 1, 401, {"detail": "no"})
+    later.answer("2024-01-03", "2024-01-05 01:00", 1, 200, [_sale(9)])
+    later.answer("2024-01-03", "2024-01-05 01:00", 2, 404, NOT_FOUND)
+    root = later.write(tmp_path / "v2")
+    for _ in range(2):  # a rerun changes nothing
+        out = si.publish_sales_range(spark, root, "2024-01-01", "2024-01-02", lake=lake)
+        assert sorted((r.source, r.day, json.loads(r.record)["price"]) for r in out.collect()) == [
+            ("src1", "01", 9), ("src1", "02", 1), ("src1", "02", 2)
+        ]
+    everything = si.publish_sales_range(spark, log.write(tmp_path / "v3"), "2024-01-03", "2024-01-03", lake=lake)
+    assert everything.count() == 4
+
+
+def test_page_answered_twice_counts_once(spark, tmp_path):
+    log = LogBuilder()
+    log.answer("2024-01-01", "2024-01-02 01:00", 1, 200, [_sale(1), _sale(2)])
+    log.answer("2024-01-01", "2024-01-02 01:00", 1, 200, [_sale(3)], attempt=2)
+    log.answer("2024-01-01", "2024-01-02 01:00", 2, 200, [_sale(4)])
+    log.rows.append(dict(log.rows[-1]))  # the same answer stored twice
+    log.answer("2024-01-01", "2024-01-02 01:00", 3, 404, NOT_FOUND)
+    rows = si.extract_sales_day(spark, log.write(tmp_path / "t"), "src1", "2024-01-01", lake=str(tmp_path / "lake"))
+    assert sorted((r.page, json.loads(r.record)["price"]) for r in rows.collect()) == [(1, 3), (2, 4)]
+
+
+def test_each_day_is_written_to_few_files(spark, data_root, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    rows = spark.range(0, 4000, 1, 16).selectExpr(
+        "'src1' AS source", "date_add(DATE '2024-01-01', int(id % 5)) AS ds", "1 AS page", "int(id) AS pos", "'{}' AS record"
+    )
+    write_raw(rows, lake)
+    days = list((tmp_path / "lake" / "raw" / "source=src1").iterdir())
+    assert len(days) == 5
+    assert all(len(list(day.glob("part-*"))) == 1 for day in days)
