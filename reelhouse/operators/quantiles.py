@@ -31,7 +31,11 @@ from reelhouse.session import ensure_checkpoint_dir
 def exact_percentiles(
     df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str], partitions: int | None = None
 ) -> DataFrame:
-    """(group, n, *names): count of non-NULL values and each percentile as a double."""
+    """(group, n, mean, *names): count and mean of non-NULL values and each percentile, as doubles.
+
+    Percentiles 0 and 1 are the least and greatest value, so that a whole
+    summary of a group needs its input only once.
+    """
     if len(probs) != len(names) or not probs:
         raise ValueError("give one name per probability")
     if any(not 0.0 <= p <= 1.0 for p in probs):
@@ -81,6 +85,8 @@ def exact_percentiles(
     per_q = found.groupBy(group, "_n", "_q", "_pos").agg(lo.alias("_lo"), hi.alias("_hi")).select(
         group, "_n", "_q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_pos") - F.floor("_pos"))).alias("_x")
     )
-    return per_q.groupBy(group, "_n").agg(
+    mean = ranged.groupBy(group).agg((F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).cast("double").alias("mean"))
+    found = per_q.groupBy(group, "_n").agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_x"))).alias(name) for i, name in enumerate(names)]
-    ).withColumnRenamed("_n", "n")
+    )
+    return found.join(mean, group).select(group, F.col("_n").alias("n"), "mean", *names)

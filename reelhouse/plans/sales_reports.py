@@ -10,6 +10,8 @@ records never reaches one task whole.  Exact distinct counts shuffle on
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,27 +127,35 @@ LIMIT 10
 """
 
 
+# A frequent-items map of m counters is off by at most 3.5 / m of all rows; Spark allows a million counters.
+ERROR_FACTOR, MOST_TRACKED = 3.5, 1_000_000
+
+
 def sales_heavy_hitter_clients(spark: SparkSession, root: str, share: float = 0.005) -> DataFrame:
     """Clients holding at least ``share`` of all sale records, by a frequent-items sketch.
 
     ``approx_top_k`` keeps a bounded map of counters per task and merges the
-    maps, so memory does not grow with the number of clients.  With 16384
-    tracked items the count error stays within 3.5 / 16384 (about 0.0002)
-    of all records, so reporting estimates of at least (share - 0.0005) of
-    all records finds every true heavy hitter and no client below
-    (share - 0.001).
+    maps, so memory does not grow with the number of clients.  The map is
+    sized so that a count is off by less than a twentieth of ``share``:
+    estimates of at least 0.9 ``share`` then hold every true heavy hitter and
+    no client below 0.8 ``share``.  Shares too small for the largest map are
+    counted exactly.
     """
     if not 0 < share < 1:
         raise ValueError("share must be in (0, 1)")
-    slack = 0.0005
-    k = int(1 / max(share - slack, 1e-6)) + 1
-    summary = valid_sales(spark, root).select(client_key().alias("client_key")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(client_key, {k}, 16384)").alias("top"),
+    clients = valid_sales(spark, root).select(client_key().alias("client_key"))
+    tracked = math.ceil(ERROR_FACTOR * 20 / share)
+    if tracked > MOST_TRACKED:
+        counts = clients.groupBy("client_key").agg(F.count(F.lit(1)).alias("count_est"))
+        total = F.broadcast(counts.agg(F.sum("count_est").alias("n")))  # one row
+        return counts.join(total, F.col("count_est") >= share * F.col("n")).select("client_key", "count_est")
+    likely = 0.9 * share
+    summary = clients.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(client_key, {math.ceil(1.1 / likely)}, {tracked})").alias("top")
     )
     return (
         summary.select("n", F.explode("top").alias("t"))
-        .where(F.col("t.count") >= (share - slack) * F.col("n"))
+        .where(F.col("t.count") >= likely * F.col("n"))
         .select(F.col("t.item").alias("client_key"), F.col("t.count").cast("long").alias("count_est"))
     )
 
@@ -156,16 +166,14 @@ def sales_heavy_hitter_clients(spark: SparkSession, root: str, share: float = 0.
 def sales_product_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact price distribution per product (linear interpolation between ranks).
 
-    Percentiles come from :func:`exact_percentiles`, so a best-selling
-    product is spread over many tasks rather than merged in one.
+    All figures come from one pass of :func:`exact_percentiles`, so a
+    best-selling product is spread over many tasks rather than merged in one.
     """
-    sales = valid_sales(spark, root)
-    stats = sales.groupBy("product").agg(
-        F.count(F.lit(1)).alias("records"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
-    )
-    pct = exact_percentiles(sales, "product", "price", [0.5, 0.95], ["median_price", "p95_price"])
-    return stats.join(pct.drop("n"), "product").select(
-        "product", "records", "min_price", "max_price", "median_price", "p95_price"
+    names = ["min_price", "median_price", "p95_price", "max_price"]
+    found = exact_percentiles(valid_sales(spark, root), "product", "price", [0.0, 0.5, 0.95, 1.0], names)
+    return found.select(
+        "product", F.col("n").alias("records"), F.col("min_price").cast("int"), F.col("max_price").cast("int"),
+        "median_price", "p95_price",
     )
 
 

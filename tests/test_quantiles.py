@@ -18,7 +18,7 @@ def test_exact_percentiles_match_duckdb(spark):
     got = [tuple(r) for r in exact_percentiles(df, "g", "v", [0.0, 0.5, 0.9, 1.0], ["p0", "p50", "p90", "p100"], 16).collect()]
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     want = duckdb.sql(
-        "SELECT g, count(v), quantile_cont(v, 0.0), quantile_cont(v, 0.5), quantile_cont(v, 0.9), "
+        "SELECT g, count(v), avg(v), quantile_cont(v, 0.0), quantile_cont(v, 0.5), quantile_cont(v, 0.9), "
         "quantile_cont(v, 1.0) FROM pdf WHERE v IS NOT NULL GROUP BY g"
     ).fetchall()
     assert_rows_match(got, [tuple(r) for r in want])

@@ -74,6 +74,8 @@ def test_heavy_hitters_bounds(spark, data_root, tables):
     for key, est in got.items():
         assert counts[key] >= (0.005 - 0.001) * n
         assert abs(est - counts[key]) <= 0.001 * n
+    rare = {row["client_key"]: row["count_est"] for row in r.sales_heavy_hitter_clients(spark, root, 0.00001).collect()}
+    assert rare == {key: c for key, c in counts.items() if c >= 0.00001 * n}
 
 
 def test_late_records_lag_and_impossible_dates(spark, tmp_path):
