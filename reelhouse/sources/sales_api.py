@@ -16,7 +16,9 @@ Options:
   ``<page>.retry`` file lists transient statuses answered before the page).
 * ``source``: the feed name recorded with each answer (default ``src1``).
 * ``dates``: comma-separated ``YYYY-MM-DD`` days.
-* ``maxRetries`` (default 3) transient retries per page; ``maxPages``
+* ``maxRetries`` (default 3) transient retries per page, after 1, 2, 4 ... up
+  to 30 seconds; a request without an answer counts as status 503, so an
+  unreachable day fails alone and the other days go on; ``maxPages``
   (default 100000) pages per day before giving up.
 * ``tokenEnv``: name of the executor environment variable holding the
   token (default ``AUTH_TOKEN``); the token never travels in options.
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import http.client
 import json
 import os
 import sys
@@ -46,6 +49,7 @@ ANSWER_SCHEMA = (
     "status int, body string, received_at timestamp_ntz"
 )
 TRANSIENT = {429, 500, 502, 503, 504}
+UNREACHABLE = 503  # recorded when no answer came at all
 NOT_FOUND_BODY = json.dumps({"detail": "Not Found"})
 
 
@@ -82,6 +86,8 @@ def _http_answer(endpoint: str, token: str | None, ds: str, page: int) -> tuple[
             return response.status, response.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
+    except (OSError, http.client.HTTPException) as err:  # refused, timed out or cut off
+        return UNREACHABLE, json.dumps({"detail": f"no answer: {err}"})
 
 
 class SalesApiReader(DataSourceReader):
@@ -89,6 +95,7 @@ class SalesApiReader(DataSourceReader):
         self.endpoint = options.get("endpoint")
         if not self.endpoint:
             raise ValueError("option 'endpoint' is required")
+        self.remote = self.endpoint.startswith(("http://", "https://"))
         self.source = options.get("source", "src1")
         dates = [d.strip() for d in options.get("dates", "").split(",") if d.strip()]
         if not dates:
@@ -104,7 +111,7 @@ class SalesApiReader(DataSourceReader):
         return [DayPartition(self.source, d) for d in self.dates]
 
     def _fetch(self, ds: str, page: int, attempt: int) -> tuple[int, str]:
-        if self.endpoint.startswith(("http://", "https://")):
+        if self.remote:
             return _http_answer(self.endpoint, os.environ.get(self.token_env), ds, page)
         return _file_answer(self.endpoint.removeprefix("file://"), ds, page, attempt)
 
@@ -120,7 +127,8 @@ class SalesApiReader(DataSourceReader):
                 )
                 if status not in TRANSIENT:
                     break
-                time.sleep(min(2 ** (attempt - 1), 30) * 0.01)
+                if attempt <= self.max_retries and self.remote:
+                    time.sleep(min(2 ** (attempt - 1), 30))
             if status != 200:
                 return
         raise RuntimeError(f"{partition.source} {partition.ds}: more than {self.max_pages} pages")

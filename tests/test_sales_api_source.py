@@ -66,3 +66,10 @@ def test_cut_off_body_fails_the_day_and_page_limit_raises(spark, tmp_path):
     )
     with pytest.raises(Exception, match="more than 1 pages"):
         limited.collect()
+
+
+def test_unreachable_endpoint_fails_its_days_and_not_the_job(spark, tmp_path):
+    # nothing listens on this port, so every request is refused
+    report = si.fetch_from_api(spark, "http://127.0.0.1:9/sales", "src1", "2024-01-01", "2024-01-02",
+                               lake=Lake(str(tmp_path / "lake")), max_retries=1)
+    assert sorted((r.ds.day, r.extracted, r.staged) for r in report.days.collect()) == [(1, False, False), (2, False, False)]
