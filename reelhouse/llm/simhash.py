@@ -175,11 +175,11 @@ def simhash_groups(docs: DataFrame, distance: int = DISTANCE, words: int = WORDS
 def keep_one_of_each_group(docs: DataFrame, distance: int = DISTANCE, words: int = WORDS) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest doc_id.
 
-    ``docs`` must be read from stored files, so that rows keep their
-    numbers if a task is repeated.  All columns stay.
+    All columns stay.  The numbered rows are stored once: a number computed
+    again could name another row, as it depends on how files are cut.
     """
     row = "row number of the group's choice"
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = Scratch(docs.sparkSession, "numbered-documents").save(docs.withColumn(row, F.monotonically_increasing_id()))
     grouped = simhash_groups(numbered.select(F.col(row).alias("doc_id"), "text"), distance, words)
     ids = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("own_id"))
     kept = (

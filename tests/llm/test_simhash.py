@@ -49,6 +49,20 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(want.values()))
 
 
+def test_kept_rows_do_not_depend_on_file_splits(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(40)]
+    rows = [(i, texts[i % 40]) for i in range(80)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/docs")
+    kept = keep_one_of_each_group(spark.read.parquet(f"{tmp_path}/docs"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_crowded_block_is_compared_in_parts(spark):
     rng = random.Random(5)
     prints = {i: sum(1 << b for b in rng.sample(range(16), 4)) for i in range(300)}
