@@ -2,11 +2,12 @@
 
 Strict patterns with checks (octets, Luhn, digit counts) give the base
 spans.  Wider patterns propose further spans, such as phone numbers without
-a country code or spelled-out e-mail addresses.  Boosted trees weigh each
-proposal's format and context and keep those likely enough.  The trees
-learn which formats go with base spans, from counts per combination of
-features over all documents, so the training table stays small whatever the
-corpus' size.  Everything runs as SQL functions inside Spark's JVM.
+a country code, spelled-out e-mail addresses or each of several cards that
+stand side by side.  Boosted trees weigh each proposal's format and context
+and keep those likely enough.  The trees learn which formats go with base
+spans, from counts per combination of features over all documents, so the
+training table stays small whatever the corpus' size.  Everything runs as
+SQL functions inside Spark's JVM.
 """
 
 from __future__ import annotations
@@ -31,10 +32,17 @@ BASE_PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_SEPARATED = r"[ ()./-]{1,2}+"
+_ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}+(?![0-9])"
+#: One more digit of a number; an IP address after a separator is not part of it.
+_MORE = rf"(?:(?:{_SEPARATED}(?!{_ADDRESS}))?+[0-9])"
 WIDE_PATTERNS = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?(?:@|[(\[{]at[)\]}]) ?[a-z0-9-]++(?: ?(?:\.|[(\[{]dot[)\]}]) ?[a-z0-9-]++)++",
     "ip": r"(?<![0-9.])[0-9]{1,3}+(?: ?\. ?[0-9]{1,3}+){3}+(?![0-9])",
-    "number": r"\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,18}+",
+    # Groups of four or more digits, of which only the last may be shorter; the cards in them are found by their checks.
+    "card": rf"(?<![0-9])[0-9]{{4,}}+(?:{_SEPARATED}[0-9]{{4,}}+)*+(?:{_SEPARATED}[0-9]{{1,3}}+(?![0-9]))?+",
+    # Numbers end where a group of digits ends.
+    "number": rf"\+[0-9]{_MORE}{{8,14}}(?![0-9])|(?<![0-9])\(?[0-9]{_MORE}{{6,18}}(?![0-9])",
 }
 TREES, RATE, PRECISION, CONTEXT = 30, 0.3, 0.95, 24
 _WORDS = r"(?i)(tel|phone|call|fax|mobil|mail|contact|write|card|visa|pay|host|server|addr|\bip\b)"
@@ -51,7 +59,7 @@ def _valid(kind: str, found: Column) -> Column:
     return {
         "email": F.lit(True),
         "ip": found.rlike(_OCTETS),
-        "card": F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
+        "card": _is_card(digits),
         "phone": F.length(digits).between(9, 15),
     }[kind]
 
@@ -61,16 +69,48 @@ def _pieces(text: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK, -1)
 
 
-def _searched(text: Column, pattern: str, email: bool) -> Column:
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
+
+
+def _marked_cards(run: Column) -> Column:
+    """A run of digit groups with marks around the separate cards that cover most of its digits."""
+
+    def step(ways: Column, group: Column) -> Column:
+        # Each way has the digits in cards so far, the text up to some group and the open groups since then.
+        grown = F.transform(ways, lambda w: F.struct(w["covered"].alias("covered"), w["text"].alias("text"), F.concat(w["open"], group).alias("open")))
+
+        def closed(way: Column) -> Column:
+            digits = _digits(way["open"])
+            return F.struct(
+                F.when(_is_card(digits), way["covered"] + F.length(digits)).otherwise(-1).alias("covered"),
+                F.concat(way["text"], F.regexp_replace(way["open"], "^(.*[0-9])", f"{MARK}$1{MARK}")).alias("text"), F.lit("").alias("open"),
+            )
+
+        last = F.element_at(ways, -1)
+        skipped = F.struct(last["covered"].alias("covered"), F.concat(last["text"], group).alias("text"), F.lit("").alias("open"))
+        best = F.array_max(F.concat(F.transform(grown, closed), F.array(skipped)))
+        return F.concat(F.filter(grown, lambda w: F.length(_digits(w["open"])) < 19), F.array(best))
+
+    start = F.array(F.struct(F.lit(0).alias("covered"), F.lit("").alias("text"), F.lit("").alias("open")))
+    return F.element_at(F.aggregate(F.split(run, "(?<=[^0-9])(?=[0-9])"), start, step), -1)["text"]
+
+
+def _searched(text: Column, source: str, pattern: str, base: bool) -> Column:
     """Pieces of texts that can hold a match at all, else one gap."""
-    hint = r"@|(?i)[(\[{]at[)\]}]" if email else "[0-9]"
-    return F.when(text.rlike(hint), _pieces(text, pattern)).otherwise(F.array(text))
+    hint, pieces = r"@|(?i)[(\[{]at[)\]}]" if source == "email" else "[0-9]", _pieces(text, pattern)
+    if source == "card" and not base:
+        hint = rf"[0-9](?:(?:{_SEPARATED})?+[0-9]){{11}}"
+        marked = F.transform(pieces, lambda piece, place: F.when(place % 2 == 1, _marked_cards(piece)).otherwise(piece))
+        pieces = F.split(F.array_join(marked, ""), MARK, -1)
+    return F.when(text.rlike(hint), pieces).otherwise(F.array(text))
 
 
 def _wide_kind(source: str, found: Column) -> Column:
     """Number of the kind that a wide pattern's match may be."""
     if source == "number":
-        return F.when(F.length(_digits(found)) >= 12, KINDS.index("card")).otherwise(KINDS.index("phone"))
+        size = F.length(_digits(found))
+        return F.when((size >= 12) & ~(found.startswith("+") & (size <= 15)), KINDS.index("card")).otherwise(KINDS.index("phone"))
     return F.lit(KINDS.index(source))
 
 
@@ -91,15 +131,15 @@ def candidates(docs: DataFrame) -> DataFrame:
     """All base matches that pass their checks and all wide proposals, with code point positions.
 
     Returns row, doc_id, source (0-3: base kind, 4: proposal), kind, start,
-    end and features.  Every document also has a row without a kind, so
-    none is lost.
+    end, features and whether a proposal would be a base span if it stood
+    alone.  Every document also has a row without a kind, so none is lost.
     """
     text = F.translate(F.coalesce("text", F.lit("")), MARK, "�")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
     searches = [(k, p, True) for k, p in BASE_PATTERNS.items()] + [(k, p, False) for k, p in WIDE_PATTERNS.items()]
 
     def described(kind: str, pattern: str, base: bool) -> Column:
-        pieces = _searched(F.col("text"), pattern, kind == "email")
+        pieces = _searched(F.col("text"), kind, pattern, base)
 
         def piece(found: Column, place: Column) -> Column:
             match = place % 2 == 1
@@ -126,15 +166,18 @@ def candidates(docs: DataFrame) -> DataFrame:
     kind = reduce(lambda rest, i: rest.when(F.col("search") == len(base) + i, _wide_kind(wide[i], match)), range(len(wide)), F.when(F.col("search") < 0, F.lit(None)))
     kind = kind.otherwise(F.col("search"))
     valid = reduce(lambda rest, i: rest.when(F.col("search") == i, _valid(base[i], match)), range(len(base)), F.when(F.col("search") < 0, True))
-    return placed.where(valid.otherwise(True)).select(
+    # The card search has judged all parts of such a run together.
+    judged = (F.col("search") == len(base) + wide.index("number")) & (kind == KINDS.index("card")) & match.rlike(f"^{WIDE_PATTERNS['card']}$")
+    return placed.where(valid.otherwise(~judged)).select(
         "row", "doc_id", F.least("search", F.lit(len(base))).alias("source"), kind.cast("int").alias("kind"),
         (F.col("end") - F.col("size")).alias("start"), "end",
         F.when(F.col("search") >= len(base), _features(kind, match, F.col("before"))).alias("features"),
+        F.coalesce((kind == KINDS.index("card")) & _is_card(_digits(match)) | (kind == KINDS.index("phone")) & match.startswith("+"), F.lit(False)).alias("alone"),
     )
 
 
 def _against_base(found: DataFrame) -> DataFrame:
-    """Add whether a base span (of any kind, of the same kind) overlaps each row."""
+    """Add whether a base span overlaps each row, and whether one of its kind does or the row would be one alone."""
     along = Window.partitionBy("row").orderBy("start", "source")
     earlier, later = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
     base = F.col("source").between(0, len(KINDS) - 1)
@@ -144,7 +187,7 @@ def _against_base(found: DataFrame) -> DataFrame:
         return F.coalesce(ends > F.col("start"), F.lit(False)) | F.coalesce(starts < F.col("end"), F.lit(False))
 
     same = reduce(lambda rest, k: rest.when(F.col("kind") == k, overlaps(base & (F.col("kind") == k))), range(1, len(KINDS)), F.when(F.col("kind") == 0, overlaps(base & (F.col("kind") == 0))))
-    return found.withColumn("taken", overlaps(base)).withColumn("label", same)
+    return found.withColumn("taken", overlaps(base)).withColumn("label", same | F.col("alone"))
 
 
 class SpanTrees:
@@ -241,7 +284,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     trees = _trained(_against_base(candidates(docs)))
 
     def replaced(text: Column, source: str, pattern: str, base: bool) -> Column:
-        pieces = _searched(text, pattern, source == "email")
+        pieces = _searched(text, source, pattern, base)
 
         def piece(cut: Column) -> Column:
             def put(found: Column, place: Column) -> Column:

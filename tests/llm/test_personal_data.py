@@ -50,6 +50,27 @@ def test_proposals_like_known_spans_are_added(spark):
     assert found[0] == "phone:5:22" and found[100] == ""
 
 
+def test_numbers_side_by_side_are_found(spark):
+    """Made-up numbers that are one run of digits for the base patterns."""
+    card, other, phone = "4111111111111111", "5500005555555559", "+1 (456) 555-0199"
+    spaced = ["4111 1111 1111 1111", "5500 0055 5555 5559"]
+    known = [(i, f"call +1 (456) 555-{i:04d} now or pay {card} today") for i in range(60)]
+    parts = {
+        100: [card, other], 101: spaced, 102: ["2024", *spaced], 103: [phone, "190.137.223.204"], 104: [phone, card, other], 105: [card, "12345"],
+    }
+    docs = spark.createDataFrame([*known, *((i, f"see {' '.join(p)} here") for i, p in parts.items())], "doc_id long, text string")
+    rows = {r.doc_id: r for r in personal_spans(docs).collect()}
+    texts = {r.doc_id: r.text for r in redacted(docs).collect()}
+    for i, wanted in parts.items():
+        text = f"see {' '.join(wanted)} here"
+        found = [text[s.start : s.end] for s in rows[i].found]
+        assert found == [p for p in wanted if p not in ("2024", "12345")], (i, found)
+    assert {i: texts[i] for i in parts} == {
+        100: "see [CARD] [CARD] here", 101: "see [CARD] [CARD] here", 102: "see 2024 [CARD] [CARD] here",
+        103: "see [PHONE] [IP] here", 104: "see [PHONE] [CARD] [CARD] here", 105: "see [CARD] 12345 here",
+    }
+
+
 def test_trees_learn_a_combination():
     table = [([a, b], 50, 50 * (a == 1 and b == 2)) for a in range(3) for b in range(3)]
     trees = SpanTrees(table)
