@@ -16,7 +16,7 @@ from reelhouse.sources.catalogue import read_table
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus knows; empty texts and those without letters go."""
+    """Drop empty texts and those without letters, which have no language; if none can be learned, all go."""
     found = language_id.predicted_language(F.col("text"), language_id.fit(docs, F.lit(True)))
     return docs.where(found["lang_pred"] != language_id.UNKNOWN)
 
