@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.text_arrays import WordHasher, slices, text_bytes
+from reelhouse.session import Scratch
 from reelhouse.sources.catalogue import read_table
 
 EDIT_SHARE, RUN = 0.2, 3
@@ -170,8 +171,8 @@ def benchmark_matches(text: Column, items: Items) -> Column:
     return search(text)
 
 
-def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[Items]:
-    """The benchmark's items in indexed blocks of about ``block_bytes`` of text.
+def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[DataFrame]:
+    """The benchmark's items in blocks of about ``block_bytes`` of text.
 
     Null texts and ids are skipped, and so are items of under three words,
     which would match by chance.
@@ -179,27 +180,37 @@ def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[It
     usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
-    parts = [usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b) if blocks > 1 else usable for b in range(blocks)]
-    return [index_items([r.item_id for r in rows], [r.text for r in rows]) for rows in (part.collect() for part in parts)]
+    return [usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b) if blocks > 1 else usable for b in range(blocks)]
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _matches_of(text: Column, block: DataFrame) -> Column:
+    rows = block.collect()
+    return benchmark_matches(text, index_items([r.item_id for r in rows], [r.text for r in rows]))
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, edits, item_words.
 
     An item counts as found if a passage of the text is at most a fifth of
-    the item's words away.  A repeated row repeats its matches.
+    the item's words away.  A repeated row repeats its matches.  Of several
+    blocks, each one's matches are stored before the next is read.
     """
-    found = None
-    for items in item_blocks(benchmark):
-        part = docs.select("doc_id", F.explode(benchmark_matches(F.col("text"), items)).alias("m")).select("doc_id", "m.*")
+    found, blocks, scratch = None, item_blocks(benchmark, block_bytes), Scratch(docs.sparkSession, "benchmark-matches")
+    for block in blocks:
+        part = docs.select("doc_id", F.explode(_matches_of(F.col("text"), block)).alias("m")).select("doc_id", "m.*")
+        part = scratch.save(part) if len(blocks) > 1 else part
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns."""
-    for items in item_blocks(benchmark):
-        docs = docs.where(F.size(benchmark_matches(F.col("text"), items)) == 0)
+    blocks, scratch = item_blocks(benchmark, block_bytes), Scratch(docs.sparkSession, "clean-documents")
+    for block in blocks:
+        docs = docs.where(F.size(_matches_of(F.col("text"), block)) == 0)
+        if len(blocks) > 1:
+            docs = scratch.save(docs)
+            scratch.drop(keep=1)
     return docs
 
 

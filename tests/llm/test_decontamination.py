@@ -1,5 +1,8 @@
+import gc
 import random
+import weakref
 
+from reelhouse.llm import decontamination
 from reelhouse.llm.decontamination import allowed_edits, contaminated_documents, without_benchmark
 from tests.llm.samples import no_documents, odd_documents
 
@@ -49,6 +52,25 @@ def test_matches_equal_all_pairs(spark):
     assert {r.doc_id for r in without_benchmark(table, benchmark).collect()} == set(range(150)) - {i for i, _ in got}
 
 
+def test_one_block_is_held_at_a_time(spark, monkeypatch):
+    texts = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(8)]
+    docs = spark.createDataFrame([*enumerate(texts), (99, "a text without any item in it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    index, blocks = decontamination.index_items, []
+
+    def tracked(ids, texts):
+        gc.collect()
+        assert all(block() is None for block in blocks)
+        items = index(ids, texts)
+        blocks.append(weakref.ref(items))
+        return items
+
+    monkeypatch.setattr(decontamination, "index_items", tracked)
+    found = contaminated_documents(docs, benchmark, block_bytes=200)
+    assert len(blocks) > 1 and sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(8)]
+    assert [r.doc_id for r in without_benchmark(docs, benchmark, block_bytes=200).collect()] == [99]
+
+
 def test_odd_texts_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "long long long long long"), (2, "same text")], "item_id long, text string")
     found = contaminated_documents(odd_documents(spark), benchmark).collect()
