@@ -78,8 +78,13 @@ class WordHasher:
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every word in order, and how many words precede each text's bounds."""
+        hashes, starts, _ = self.located(data, bounds)
+        return hashes, np.searchsorted(starts, bounds)
+
+    def located(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, start and end of every word in order."""
         if not len(data):
-            return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._grow(len(data))
         kind = self.classes[data]
         change = np.ones(len(data) + 1, bool)
@@ -95,7 +100,7 @@ class WordHasher:
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         hashes ^= hashes >> np.uint64(29)
-        return hashes, np.searchsorted(starts, bounds)
+        return hashes, starts, ends
 
 
 def row_numbers(bounds: np.ndarray) -> np.ndarray:
