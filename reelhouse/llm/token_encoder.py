@@ -15,8 +15,8 @@ from struct import pack
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words remembered in a generation; a worker holds two generations of about 200 bytes a word.
-GENERATION = 700_000
+#: Words remembered in a generation; a worker holds at most two, about 80 MB.
+GENERATION = 200_000
 _LONGEST_REMEMBERED = 64
 #: Most pieces: a space and a word of Latin letters that case folding leaves single characters,
 #: perhaps with marks (an apostrophe may start a contraction), perhaps with a second word on a new line.
@@ -49,8 +49,8 @@ def worker_encoder(shared: Broadcast) -> TextEncoder:
     return shared.value["encoder"]
 
 
-class _WhiteSpaceRun(Exception):
-    """A space stands beside other white space, so the text can't be cut there."""
+class _NotByWords(Exception):
+    """The text can't be cut at its spaces: one stands beside other white space, or it holds a special token."""
 
 
 class _Pieces(dict):
@@ -63,7 +63,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _WhiteSpaceRun
+            raise _NotByWords
         ids = self.older.get(piece) or self.encode(" " + piece)
         if len(piece) <= _LONGEST_REMEMBERED:
             if len(self) >= GENERATION:  # words in use move on, the others go with their generation
@@ -74,13 +74,13 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes texts to bytes of token ids.  Special tokens' strings count as ordinary text."""
+    """Encodes texts to bytes of token ids, the same that the library gives without adding special tokens."""
 
     def __init__(self, json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = self.tokenizer.model
@@ -117,10 +117,10 @@ class TextEncoder:
             return b""
         first, *rest = text.split(" ")
         try:
-            if first[:1].isspace() or first[-1:].isspace():
-                raise _WhiteSpaceRun
+            if first[:1].isspace() or first[-1:].isspace() or any(map(text.__contains__, self.special)):
+                raise _NotByWords
             start = self._piece(first) if first else b""  # nothing stands before a leading space
             return start + b"".join(map(self.after_space.__getitem__, rest))
-        except _WhiteSpaceRun:
+        except _NotByWords:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return pack(f"<{len(ids)}I", *ids)

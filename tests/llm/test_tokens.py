@@ -14,7 +14,6 @@ from tests.llm.samples import ODD_TEXTS, no_documents, odd_documents
 
 def library_ids(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
