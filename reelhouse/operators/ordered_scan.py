@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_bucket"
@@ -48,6 +48,17 @@ def with_previous(
     return out.drop("_prev_in", "_prev_bucket", _B)
 
 
+def with_running_max(df: DataFrame, key: str, ts: str, tiebreak: str, value: Column, name: str, bucket: str = "month") -> DataFrame:
+    """Add ``name``: the greatest ``value`` of all rows before this one, per ``key``, in (``ts``, ``tiebreak``) order."""
+    rows = df.withColumn(_B, F.date_trunc(bucket, F.col(ts))).withColumn("_value", value)
+    before = Window.partitionBy(key, _B).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, _B).agg(F.max("_value").alias("_most")).select(key, _B, F.max("_most").over(buckets).alias("_carried"))
+    return rows.withColumn("_within", F.max("_value").over(before)).join(carried, [key, _B], "left").withColumn(
+        name, F.greatest("_within", "_carried")
+    ).drop(_B, "_value", "_within", "_carried")
+
+
 def sessionize(
     df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int, bucket: str = "hour"
 ) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ordered_scan import sessionize, with_previous
+from reelhouse.operators.ranking import with_rank_scores
+from reelhouse.plans.building_blocks import money
+from reelhouse.plans.revenue import deduplicate_payments
 from reelhouse.plans.stock import hours_between
+from reelhouse.session import Scratch
 from reelhouse.sources.catalogue import Tables
 
 
@@ -158,3 +162,35 @@ SELECT g.cohort_month, g.month_offset, g.cohort_size, coalesce(act.active, 0) AS
        coalesce(act.active, 0) / g.cohort_size AS retention
 FROM g LEFT JOIN act USING (cohort_month, month_offset)
 """
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score customers from 1 to 5 on their latest rental, number of rentals and spend; 5 is best.
+
+    A score is the customer's exact fifth among all customers; equal values
+    score alike.  Re-sent payments count once, refunds are negative.
+    """
+    t = Tables(spark, root)
+    paid = deduplicate_payments(t("payment", "payment_id", "customer_id", "amount")).groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    customers = (
+        t("rental", "customer_id", "rental_date").groupBy("customer_id")
+        .agg(F.max("rental_date").alias("last_rental"), F.count(F.lit(1)).alias("rentals"))
+        .join(paid, "customer_id", "left")
+        .select("customer_id", "last_rental", "rentals", money(F.coalesce("paid", F.lit(0))).alias("total_paid"))
+    )
+    return with_rank_scores(
+        Scratch(spark, "customer-scores").save(customers), {"last_rental": "recency_score", "rentals": "frequency_score", "total_paid": "spend_score"}
+    )
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH paid AS (
+  SELECT customer_id, sum(amount) AS paid FROM (SELECT DISTINCT payment_id, customer_id, amount FROM payment) GROUP BY customer_id),
+c AS (
+  SELECT customer_id, max(rental_date) AS last_rental, count(*) AS rentals, CAST(coalesce(any_value(paid), 0) AS DECIMAL(15, 2)) AS total_paid
+  FROM rental LEFT JOIN paid USING (customer_id) GROUP BY customer_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_rental) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY rentals) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total_paid) - 1) // count(*) OVER () AS spend_score
+FROM c
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.names import fold_key, fold_name_key
+from reelhouse.operators.ordered_scan import with_running_max
 from reelhouse.sources.catalogue import ALL_TABLES, Tables
 
 # (relation, child table, child column, parent table, parent column)
@@ -242,3 +243,27 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
             .select("table_name", "c.column_name", "rows", "c.nulls", "c.distinct_values")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def double_booked_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals that began while an earlier rental of the same copy was still out.
+
+    ``out_until`` is the latest return among the earlier rentals in conflict,
+    NULL if one of them has none.  A return at the very start is no conflict.
+    """
+    rentals = Tables(spark, root)("rental", "rental_id", "inventory_id", "rental_date", "return_date")
+    # Compared field by field, a rental without a return outlasts all others.
+    back = F.struct(F.col("return_date").isNull().alias("open"), F.col("return_date").alias("date"))
+    return with_running_max(rentals, "inventory_id", "rental_date", "rental_id", back, "back").where("back.open or back.date > rental_date").select(
+        "rental_id", "inventory_id", "rental_date", F.col("back.date").alias("out_until")
+    )
+
+
+DOUBLE_BOOKED_COPIES_SQL = """
+SELECT b.rental_id, b.inventory_id, b.rental_date,
+       CASE WHEN bool_or(a.return_date IS NULL) THEN NULL ELSE max(a.return_date) END AS out_until
+FROM rental a JOIN rental b ON a.inventory_id = b.inventory_id
+  AND (a.rental_date, a.rental_id) < (b.rental_date, b.rental_id)
+  AND (a.return_date IS NULL OR a.return_date > b.rental_date)
+GROUP BY b.rental_id, b.inventory_id, b.rental_date
+"""
