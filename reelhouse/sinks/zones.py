@@ -17,7 +17,9 @@ Layouts under the lake root::
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 # Spark's built-in Avro file format, addressed by class name.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# A file of this many bytes or fewer may hold no record.
+SMALL_FILE = 2048
+
 # The staged record: four required fields, no defaults.
 SALE_AVRO_SCHEMA = json.dumps(
     {
@@ -113,9 +118,14 @@ def write_raw(records: DataFrame, lake: Lake) -> None:
     replace_partitions(records.select(line.alias("value"), "source", "ds"), lake.raw, "text", ["source", "ds"])
 
 
+def read_lines(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(value, source, ds): the raw zone's lines as they are stored."""
+    return _read_or_empty(spark, "text", lake.raw, RAW_SCHEMA)
+
+
 def read_raw(spark: SparkSession, lake: Lake) -> DataFrame:
     """(source, ds, page, pos, record) of every landed day; empty if nothing landed."""
-    lines = _read_or_empty(spark, "text", lake.raw, RAW_SCHEMA)
+    lines = read_lines(spark, lake)
     parsed = F.from_json("value", "page int, pos int, record string")
     return lines.select("source", "ds", parsed.alias("r")).select("source", "ds", "r.page", "r.pos", "r.record")
 
@@ -161,6 +171,55 @@ def read_published(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
     return df.select(F.lit(source).alias("source"), "year", "month", "day", F.col("value").alias("record"))
 
 
+def folders_holding(spark: SparkSession, pattern: str, levels: int) -> list[str]:
+    """The folders ``levels`` above every path that matches ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = []
+    for status in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []:
+        place = status.getPath()
+        for _ in range(levels):
+            place = place.getParent()
+        found.append(place.toString())
+    return found
+
+
+def published_sources(spark: SparkSession, lake: Lake) -> list[str]:
+    """The feeds that have a published folder."""
+    return sorted(folder.rsplit("/", 1)[1] for folder in folders_holding(spark, f"{lake.root}/published/*/sales/v1", 2))
+
+
+def clear_day(spark: SparkSession, lake: Lake, zone: str, source: str, day: dt.date) -> None:
+    """Replace a day of the raw, staged or published zone by an empty file."""
+    escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(source)
+    folder = f"{lake.published(source)}/year={day:%Y}/month={day:%m}/day={day:%d}" if zone == "published" else f"{lake.root}/{zone}/source={escaped}/ds={day}"
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(folder)
+
+
+def days_held(spark: SparkSession, lake: Lake) -> DataFrame:
+    """(zone, source, ds) of every day with a record in the raw, staged or published zone.
+
+    Files are listed, not read.  Only small ones are opened, as an Avro
+    header or blank lines may be all that they hold.
+    """
+    feeds = published_sources(spark, lake)
+    places = [("raw", lake.raw, "text", None), ("staged", lake.staged, AVRO_FORMAT, None), *(("published", lake.published(f), "text", f) for f in feeds)]
+    held = [spark.createDataFrame([], "zone string, source string, ds date")]
+    for zone, path, fmt, feed in places:
+        if not _has_partitions(spark, path):
+            continue
+        parts = "source string, ds date" if feed is None else "year string, month string, day string"
+        day = ["source", "ds"] if feed is None else [F.lit(feed).alias("source"), F.to_date(F.concat_ws("-", "year", "month", "day")).alias("ds")]
+        files = spark.read.format("binaryFile").schema(f"path string, modificationTime timestamp, length long, content binary, {parts}").load(path)
+        small = [r.path for r in files.where(F.col("length").between(1, SMALL_FILE)).select("path").collect()]
+        found = [files.where(F.col("length") > SMALL_FILE).select(*day)]
+        if small:
+            data = "client string" if fmt == AVRO_FORMAT else "value string"
+            rows = spark.read.format(fmt).schema(f"{data}, {parts}").option("basePath", path).load(small)
+            found.append(rows.where("length(value) > 0").select(*day) if fmt == "text" else rows.select(*day))
+        held += [f.select(F.lit(zone).alias("zone"), "source", "ds") for f in found]
+    return reduce(DataFrame.unionByName, held).distinct()
+
+
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
     """Days finished by earlier ingestion jobs: (source, ds, run_started_at, staged, ...)."""
     return _read_or_empty(spark, "parquet", lake.ledger, LEDGER_SCHEMA, partitioned=False)

@@ -18,7 +18,7 @@ Paging rules:
 
 * per page the answer with the highest attempt counts;
 * a run succeeds when pages 1..n answered 200 with a JSON array and page
-  n+1 answered 404 (short or empty pages do not end it);
+  n+1 answered 404 (short or empty pages do not end it, unless asked for);
 * any other final answer (401, 429, 5xx, a body that is not a JSON array)
   fails the run;
 * runs apply in ``run_started_at`` order: a successful run with at least
@@ -101,15 +101,16 @@ def _page_ok() -> Column:
     return (F.col("status") == 200) & F.col("elements").isNotNull()
 
 
-def run_verdicts(final_pages: DataFrame) -> DataFrame:
+def run_verdicts(final_pages: DataFrame, short_page: int = 0) -> DataFrame:
     """One row per run: success, pages and records fetched, and completion time.
 
-    ``end_page`` is the first page answering 404; the run succeeded when
+    ``end_page`` is the first page answering 404, or the one after the first
+    page of fewer than ``short_page`` records; the run succeeded when
     every page before it answered 200 with a JSON array.  ``pages`` and
     ``records`` count those pages (NULL for a failed run).
     """
     runs = final_pages.groupBy(*RUN_KEY).agg(
-        F.min(F.when(F.col("status") == 404, F.col("page"))).alias("end_page"),
+        F.min(F.when(F.col("status") == 404, F.col("page")).when(_page_ok() & (F.col("elements") < short_page), F.col("page") + 1)).alias("end_page"),
         F.max("received_at").alias("last_answer_at"),
     )
     # Pages before the closing 404, counted against that run's end_page.
@@ -160,7 +161,7 @@ class AnswerLog:
     """
 
     def __init__(self, spark: SparkSession, root: str | None, source: str | None = None,
-                 start: dt.date | None = None, end: dt.date | None = None, frame: DataFrame | None = None):
+                 start: dt.date | None = None, end: dt.date | None = None, frame: DataFrame | None = None, short_page: int = 0):
         if root is None and frame is None:
             raise ValueError("give a table folder or an answer frame")
         self.spark = spark
@@ -169,6 +170,7 @@ class AnswerLog:
         self.start = start
         self.end = end
         self.frame = frame
+        self.short_page = short_page
         self.scratch = Scratch(spark, "answer-log")
 
     def log(self) -> DataFrame:
@@ -193,7 +195,7 @@ class AnswerLog:
     @cached_property
     def verdicts(self) -> DataFrame:
         """One row per run: its outcome, and whether it survives for its day."""
-        return self.scratch.save(with_survivor(run_verdicts(self.pages)))
+        return self.scratch.save(with_survivor(run_verdicts(self.pages, self.short_page)))
 
     def raw_records(self, runs: DataFrame | None = None) -> DataFrame:
         """(source, ds, page, pos, record) of the surviving runs, or of ``runs``, a part of them.

@@ -1,8 +1,7 @@
 """The paged sales API as a Spark data source.
 
 ``spark.read.format("sales_api")`` fetches, on executors, every page of
-every requested (source, day) -- one input partition per day -- and returns
-one row per HTTP answer in the same shape as the stored answer log
+every requested (source, day) and returns one row per HTTP answer in the same shape as the stored answer log
 (``api_responses``): retries and error answers included.  The answer log
 is then turned into raw records by the same rules as a stored log
 (:class:`reelhouse.sources.api_log.AnswerLog`), so live fetching and
@@ -16,6 +15,10 @@ Options:
   ``<page>.retry`` file lists transient statuses answered before the page).
 * ``source``: the feed name recorded with each answer (default ``src1``).
 * ``dates``: comma-separated ``YYYY-MM-DD`` days.
+* ``lanes`` (default 1) tasks that share a day.  Its last page is not known
+  beforehand, so each lane takes every ``lanes``-th page and goes on until
+  its own first 404; answers past the day's first 404 mean nothing.
+* ``shortPage`` (default 0): a page of fewer records ends the day as well.
 * ``maxRetries`` (default 3) transient retries per page, after 1, 2, 4 ... up
   to 30 seconds; a request without an answer counts as status 503, so an
   unreachable day fails alone and the other days go on; ``maxPages``
@@ -36,6 +39,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -48,16 +52,33 @@ ANSWER_SCHEMA = (
     "response_id long, source string, ds string, run_started_at timestamp_ntz, page int, attempt int, "
     "status int, body string, received_at timestamp_ntz"
 )
-TRANSIENT = {429, 500, 502, 503, 504}
 UNREACHABLE = 503  # recorded when no answer came at all
 NOT_FOUND_BODY = json.dumps({"detail": "Not Found"})
 
 
-class DayPartition(InputPartition):
-    def __init__(self, source: str, ds: str):
-        super().__init__((source, ds))
-        self.source = source
-        self.ds = ds
+#: Asks for one page: (source, ds, page, attempt) gives a status and a body.
+Send = Callable[[str, str, int, int], tuple[int, str]]
+
+
+class LanePartition(InputPartition):
+    """The pages ``lane``, ``lane + lanes``, ... of one day."""
+
+    def __init__(self, ds: str, lane: int, started: dt.datetime):
+        super().__init__((ds, lane, started))
+        self.ds, self.lane, self.started = ds, lane, started
+
+
+def is_transient(status: int) -> bool:
+    """Whether the same request may succeed later."""
+    return status == 429 or status >= 500
+
+
+def _is_short(body: str, size: int) -> bool:
+    try:
+        records = json.loads(body) if size else None
+    except ValueError:
+        return False
+    return isinstance(records, list) and len(records) < size
 
 
 def _answer_id(source: str, ds: str, started: dt.datetime, page: int, attempt: int) -> int:
@@ -91,47 +112,52 @@ def _http_answer(endpoint: str, token: str | None, ds: str, page: int) -> tuple[
 
 
 class SalesApiReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.endpoint = options.get("endpoint")
-        if not self.endpoint:
+    def __init__(self, options: dict, send: Send | None = None):
+        self.endpoint = options.get("endpoint", "")
+        if not self.endpoint and send is None:
             raise ValueError("option 'endpoint' is required")
-        self.remote = self.endpoint.startswith(("http://", "https://"))
+        remote = self.endpoint.startswith(("http://", "https://"))
         self.source = options.get("source", "src1")
-        dates = [d.strip() for d in options.get("dates", "").split(",") if d.strip()]
-        if not dates:
+        self.dates = [d.strip() for d in options.get("dates", "").split(",") if d.strip()]
+        if not self.dates:
             raise ValueError("option 'dates' is required")
-        for d in dates:
+        for d in self.dates:
             dt.date.fromisoformat(d)
-        self.dates = dates
+        self.lanes = int(options.get("lanes", "1"))
+        self.short_page = int(options.get("shortPage", "0"))
         self.max_retries = int(options.get("maxRetries", "3"))
         self.max_pages = int(options.get("maxPages", "100000"))
+        self.wait = float(options.get("retryWait", "1" if remote else "0"))
         self.token_env = options.get("tokenEnv", "AUTH_TOKEN")
+        self.send = send or (self._ask_api if remote else self._ask_folder)
 
     def partitions(self):
-        return [DayPartition(self.source, d) for d in self.dates]
+        started = dt.datetime.now(dt.UTC).replace(tzinfo=None)  # lanes and repeated tasks belong to one run
+        return [LanePartition(d, lane, started) for d in self.dates for lane in range(1, self.lanes + 1)]
+
+    def _ask_api(self, source: str, ds: str, page: int, attempt: int) -> tuple[int, str]:
+        return _http_answer(self.endpoint, os.environ.get(self.token_env), ds, page)
 
-    def _fetch(self, ds: str, page: int, attempt: int) -> tuple[int, str]:
-        if self.remote:
-            return _http_answer(self.endpoint, os.environ.get(self.token_env), ds, page)
+    def _ask_folder(self, source: str, ds: str, page: int, attempt: int) -> tuple[int, str]:
         return _file_answer(self.endpoint.removeprefix("file://"), ds, page, attempt)
 
-    def read(self, partition: DayPartition):
-        started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        for page in range(1, self.max_pages + 1):
+    def read(self, partition: LanePartition):
+        started = partition.started
+        for page in range(partition.lane, self.max_pages + 1, self.lanes):
             for attempt in range(1, self.max_retries + 2):
-                status, body = self._fetch(partition.ds, page, attempt)
+                if attempt > 1:
+                    time.sleep(min(self.wait * 2 ** (attempt - 2), 30))
+                status, body = self.send(self.source, partition.ds, page, attempt)
                 received = dt.datetime.now(dt.UTC).replace(tzinfo=None)
                 yield (
-                    _answer_id(partition.source, partition.ds, started, page, attempt),
-                    partition.source, partition.ds, started, page, attempt, status, body, received,
+                    _answer_id(self.source, partition.ds, started, page, attempt),
+                    self.source, partition.ds, started, page, attempt, status, body, received,
                 )
-                if status not in TRANSIENT:
+                if not is_transient(status):
                     break
-                if attempt <= self.max_retries and self.remote:
-                    time.sleep(min(2 ** (attempt - 1), 30))
-            if status != 200:
+            if status != 200 or _is_short(body, self.short_page):
                 return
-        raise RuntimeError(f"{partition.source} {partition.ds}: more than {self.max_pages} pages")
+        raise RuntimeError(f"{self.source} {partition.ds}: more than {self.max_pages} pages")
 
 
 class SalesApiDataSource(DataSource):
@@ -144,10 +170,17 @@ class SalesApiDataSource(DataSource):
     def schema(self) -> str:
         return ANSWER_SCHEMA
 
+    send: Send | None = None
+
     def reader(self, schema) -> SalesApiReader:
-        return SalesApiReader(self.options)
+        return SalesApiReader(self.options, type(self).send)
+
 
+def register(spark, send: Send | None = None) -> None:
+    """Make ``format("sales_api")`` available in this session.
 
-def register(spark) -> None:
-    """Make ``format("sales_api")`` available in this session."""
-    spark.dataSource.register(SalesApiDataSource)
+    With ``send`` requests go through that function, for instance an HTTP
+    client with its own sign-in; it travels with the tasks.
+    """
+    own = {} if send is None else {"send": staticmethod(send)}
+    spark.dataSource.register(type("SalesApiDataSource", (SalesApiDataSource,), own) if own else SalesApiDataSource)

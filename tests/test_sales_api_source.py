@@ -3,7 +3,7 @@
 import json
 
 from reelhouse.jobs import sales_ingest as si
-from reelhouse.sinks.zones import Lake, read_staged
+from reelhouse.sinks.zones import Lake, read_raw, read_staged, write_raw
 from reelhouse.sources.sales_api import register
 
 
@@ -73,3 +73,45 @@ def test_unreachable_endpoint_fails_its_days_and_not_the_job(spark, tmp_path):
     report = si.fetch_from_api(spark, "http://127.0.0.1:9/sales", "src1", "2024-01-01", "2024-01-02",
                                lake=Lake(str(tmp_path / "lake")), max_retries=1)
     assert sorted((r.ds.day, r.extracted, r.staged) for r in report.days.collect()) == [(1, False, False), (2, False, False)]
+
+
+def test_lanes_short_pages_and_failing_days(spark, tmp_path):
+    """Answers made up for the test: each list holds a page's answers in turn."""
+    days = {
+        "2024-01-01": {1: [(200, _page(3))], 2: [(500, ""), (502, ""), (200, _page(1))], 3: [(200, _page(3))], 4: [(200, _page(2))], 5: [(404, "")]},
+        "2024-01-02": {1: [(200, _page(3))], 2: [(500, "")], 3: [(404, "")]},
+        "2024-01-03": {1: [(200, "[]")], 2: [(404, "")]},
+        "2024-01-04": {1: [(401, "{}")]},
+        "2024-01-05": {1: [(200, _page(2))], 2: [(403, "")], 3: [(200, _page(3))], 4: [(404, "")]},
+        "2024-01-06": {1: [(200, _page(3))], 2: [(200, _page(3)[:40])], 3: [(404, "")]},
+    }
+
+    def send(source, ds, page, attempt):
+        answers = days[ds].get(page)
+        return answers[min(attempt, len(answers)) - 1] if answers else (503, "")
+
+    register(spark, send)
+    lake = Lake(str(tmp_path / "lake"))
+    old = spark.createDataFrame([("src1", "2024-01-02", 1, 0, '{"price":1}'), ("src1", "2024-01-03", 1, 0, '{"price":2}')], "source string, ds string, page int, pos int, record string")
+    write_raw(old.withColumn("ds", old["ds"].cast("date")), lake)
+    failed, plain = ("failed", 0, 0, 0), {1: ("ok", 4, 9, 5), 3: ("empty", 1, 0, 0)}
+    for lanes in (1, 2, 5):
+        for short, want in ((False, plain), (True, plain | {1: ("ok", 2, 4, 0), 5: ("ok", 1, 2, 0)})):
+            rows = si.fetch_days(spark, ["src1"], "2024-01-01", "2024-01-06", lake, lanes, short, page_size=3, retryWait="0").collect()
+            assert {r.ds.day: tuple(r)[2:] for r in rows} == {d: want.get(d, failed) for d in range(1, 7)}
+    raw = {(r.ds.day, r.record) for r in read_raw(spark, lake).where("ds in ('2024-01-02', '2024-01-03')").collect()}
+    assert raw == {(2, '{"price":1}'), (3, '{"price":2}')}
+    register(spark)
+
+
+def test_requests_carry_the_token(monkeypatch):
+    import urllib.request
+
+    from reelhouse.sources.sales_api import SalesApiReader
+
+    asked = []
+    monkeypatch.setenv("AUTH_TOKEN", "made-up token")
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: asked.append(request) or (_ for _ in ()).throw(OSError("refused")))
+    reader = SalesApiReader({"endpoint": "http://api.invalid/sales", "dates": "2024-01-01", "maxRetries": "2", "retryWait": "0"})
+    statuses = [row[6] for row in reader.read(reader.partitions()[0])]
+    assert statuses == [503] * 3 and {r.get_header("Authorization") for r in asked} == {"made-up token"}

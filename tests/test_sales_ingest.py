@@ -202,7 +202,7 @@ def test_fetches_are_logged_per_day(spark, sf001, tmp_path, caplog):
 
     with caplog.at_level(logging.INFO, logger="reelhouse.jobs.sales_ingest"):
         si.extract_sales_day(spark, sf001, lake=str(tmp_path / "lake"))
-    assert any("2022-09-09: collected" in m and "records" in m for m in caplog.messages)
+    assert any("2022-09-09: " in m and "records landed" in m for m in caplog.messages)
 
 
 def test_publish_replaces_only_its_day(spark, tmp_path):
@@ -294,3 +294,15 @@ def test_each_day_is_written_to_few_files(spark, data_root, tmp_path):
     days = list((tmp_path / "lake" / "raw" / "source=src1").iterdir())
     assert len(days) == 5
     assert all(len(list(day.glob("part-*"))) == 1 for day in days)
+
+
+def test_rejected_day_of_a_reused_lake_gives_no_rows(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    log = LogBuilder().answer("2024-01-01", "2024-01-02 01:00", 1, 200, [_sale(1)]).answer("2024-01-01", "2024-01-02 01:00", 2, 404, NOT_FOUND)
+    root = log.write(tmp_path / "tables")
+    run = lambda: (si.extract_stage_day(spark, root, "src1", "2024-01-01", lake).count(), si.backfill_sales_range(spark, root, "2024-01-01", "2024-01-02", lake).count())
+    assert run() == (1, 1)
+    log.answer("2024-01-01", "2024-01-03 01:00", 1, 200, [_sale(1), _sale(2, price="2")]).answer("2024-01-01", "2024-01-03 01:00", 2, 404, NOT_FOUND)
+    log.write(tmp_path / "tables")
+    assert run() == (0, 0)
+    assert read_staged(spark, Lake(lake)).count() == 1, "the older staged day stays in the zone"
