@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ordered_scan import merge_intervals, sessionize
+from reelhouse.plans.building_blocks import money
 from reelhouse.session import fresh_dir
 from reelhouse.sinks.zones import replace_partitions
 from reelhouse.sources.catalogue import read_table
@@ -191,3 +192,48 @@ def payment_dedupe_stream(
     run_payment_dedupe(stream_table(spark, root, "payment"), checkpoint or f"{base}/checkpoint", target)
     cols = ["payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date"]
     return spark.read.parquet(target).select(*cols)
+
+
+def run_store_revenue(rentals: DataFrame, payments: DataFrame, inventory: DataFrame, checkpoint: str, target: str) -> None:
+    """Add up revenue per store and day in ``target`` from streams of rentals and payments.
+
+    Both sides wait in the query's state until their other half arrives,
+    however late, and each payment id passes once.  A batch stores the sums
+    of the pairs that it completed; repeated, it replaces them.
+    """
+    # Stored state needs one type of key, nullable or not, also in batches that bring rows of one side only.
+    key = F.coalesce("rental_id", F.lit(-1).cast("long"))
+    known = payments.where("rental_id is not null").select("payment_id", key.alias("paid"), "amount", "payment_date").dropDuplicates(["payment_id"])
+    paid = known.join(rentals.where("rental_id is not null").select(key.alias("rented"), "inventory_id"), F.expr("paid = rented"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Many pairs share a copy, so they are summed before they meet the stores.
+        copies = batch.groupBy("inventory_id", F.to_date("payment_date").alias("day")).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+        stores = copies.join(inventory.select("inventory_id", "store_id"), "inventory_id").groupBy("store_id", "day")
+        sums = stores.agg(F.sum("payments").alias("payments"), money(F.sum("revenue")).alias("revenue"))
+        replace_partitions(sums.withColumn("batch_id", F.lit(batch_id)), target, "parquet", ["batch_id"])
+
+    run_available(paid.writeStream.foreachBatch(add), checkpoint)
+
+
+def read_store_revenue(spark: SparkSession, target: str) -> DataFrame:
+    sums = spark.read.schema("store_id int, day date, payments long, revenue decimal(15,2), batch_id int").parquet(target)
+    return sums.groupBy("store_id", "day").agg(F.sum("payments").alias("payments"), money(F.sum("revenue")).alias("revenue"))
+
+
+def store_revenue_stream(spark: SparkSession, root: str, checkpoint: str | None = None, target: str | None = None) -> DataFrame:
+    """Revenue per store and day, kept current while rentals and payments stream in."""
+    base = fresh_dir(spark, "store-revenue")
+    target = target or f"{base}/table"
+    run_store_revenue(
+        stream_table(spark, root, "rental"), stream_table(spark, root, "payment"), read_table(spark, root, "inventory"), checkpoint or f"{base}/checkpoint", target
+    )
+    return read_store_revenue(spark, target)
+
+
+STORE_REVENUE_STREAM_SQL = """
+SELECT store_id, CAST(payment_date AS DATE) AS day, count(*) AS payments, CAST(sum(amount) AS DECIMAL(15, 2)) AS revenue
+FROM (SELECT DISTINCT payment_id, rental_id, amount, payment_date FROM payment) p
+JOIN rental USING (rental_id) JOIN inventory USING (inventory_id)
+GROUP BY 1, 2
+"""

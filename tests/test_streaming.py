@@ -26,6 +26,7 @@ def split_table(src: str, out_dir, parts: int, sort_by: str | None = None):
 
 def staged_feed(tmp_path, src, parts, sort_by=None):
     """All parts written to a holding folder; ``release(n)`` makes the first n visible."""
+    tmp_path.mkdir(parents=True, exist_ok=True)
     hold = tmp_path / "hold"
     files = split_table(src, hold, parts, sort_by)
     live = tmp_path / "live"
@@ -156,3 +157,22 @@ def test_watermark_drops_rows_more_than_a_day_late(spark, tmp_path):
     rs.run_hourly_counts(stream_folder(spark, str(live), schema, 1), cp, target, watermark="1 day")
     got = {r.window_start: r.rentals for r in rs.read_hourly_counts(spark, target).collect()}
     assert got == {dt.datetime(2024, 1, 10, 12, 0): 1, dt.datetime(2024, 1, 10, 7, 0): 1}
+
+
+def test_store_revenue_whichever_side_comes_first(spark, data_root, tmp_path):
+    for tables, first in (("sf0.01", "rental"), ("sf0.01", "payment"), ("odd", "both")):
+        root, base = f"{data_root}/{tables}", tmp_path / f"{tables}-{first}"
+        feeds = {name: staged_feed(base / name, f"{root}/{name}.parquet", 3) for name in ("rental", "payment")}
+        target, checkpoint = str(base / "table"), str(base / "checkpoint")
+
+        def run():
+            streams = [stream_folder(spark, feeds[n][0], spark.read.parquet(f"{root}/{n}.parquet").schema, 2) for n in ("rental", "payment")]
+            rs.run_store_revenue(*streams, spark.read.parquet(f"{root}/inventory.parquet"), checkpoint, target)
+
+        for name, (_, release) in feeds.items():
+            release({name: 3, "both": 1}.get(first, 0))
+        run()
+        for _, release in feeds.values():
+            release(3)
+        run()  # the stopped query goes on from its checkpoint
+        assert_matches_sql(rs.read_store_revenue(spark, target), root, rs.STORE_REVENUE_STREAM_SQL)
