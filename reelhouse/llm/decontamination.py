@@ -1,6 +1,7 @@
 """Find benchmark items in documents, allowing for a few edited words.
 
-Texts are compared as lower-cased words.  Windows as long as an item are
+Texts are compared as lower-cased words; each kana or Han character counts
+as one.  Windows as long as an item are
 embedded by a random walk that stays on a word or moves on, depending on
 the word and the step (CGK embedding): texts few edits apart then agree at
 most steps.  Words sampled at a few steps form a hash; windows and items
@@ -81,10 +82,11 @@ class Items:
     runs: np.ndarray
     groups: list[tuple[int, int, int, int]]  # number, shortest, longest, fewest runs in a match
     signatures: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]
+    short: dict[int, list[int]]  # items of one or two words by the hash of these
 
 
 def index_items(ids: list[int], texts: list[str]) -> Items:
-    words, bounds = WordHasher().words(*text_bytes(pa.array(texts, pa.string())))
+    words, bounds = WordHasher(by_character=True).words(*text_bytes(pa.array(texts, pa.string())))
     sizes = np.diff(bounds)
     owners = np.repeat(np.arange(len(sizes)), sizes)
     runs = np.unique(_runs(words)[owners[: max(len(words) - RUN + 1, 0)] == owners[RUN - 1 :]]) if len(words) >= RUN else np.zeros(0, np.uint64)
@@ -97,7 +99,36 @@ def index_items(ids: list[int], texts: list[str]) -> Items:
         for repeat, found in enumerate(_signatures(words, bounds[members], bounds[members + 1], _steps(groups[-1]), group)):
             order = np.argsort(found, kind="stable")
             signatures[group, repeat] = found[order], members[order]
-    return Items(np.array(ids, np.int64), words, bounds, runs, groups, signatures)
+    short: dict[int, list[int]] = {}
+    for item in np.flatnonzero((sizes > 0) & (sizes < RUN)):
+        short.setdefault(_short_hash(words[bounds[item] : bounds[item + 1]]), []).append(int(item))
+    return Items(np.array(ids, np.int64), words, bounds, runs, groups, signatures, short)
+
+
+def _short_hash(words: np.ndarray) -> int:
+    return int(words[0]) if len(words) == 1 else int(_pairs(words)[0])
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hash of every two neighbouring words."""
+    return (words[:-1] ^ words[:-1] >> np.uint64(31)) * _MIX + words[1:]
+
+
+def _short_matches(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, int]]:
+    """Two-word items that stand word for word in a text, and one-word items that are all of it."""
+    best: dict[int, dict[int, int]] = {}
+    if not items.short or not len(words):
+        return best
+    known = np.array(sorted(items.short), np.uint64)
+    pairs, singles = _pairs(words), np.flatnonzero(np.diff(bounds) == 1)
+    at = np.flatnonzero(np.isin(pairs, known))
+    rows = np.searchsorted(bounds, at, side="right") - 1
+    inside = at + 1 < bounds[rows + 1]
+    found = [(2, row, pairs[i]) for row, i in zip(rows[inside].tolist(), at[inside])]
+    found += [(1, row, words[bounds[row]]) for row in singles.tolist() if np.isin(words[bounds[row]], known)]
+    for size, row, key in found:
+        best.setdefault(row, {}).update({item: 0 for item in items.short[int(key)] if items.bounds[item + 1] - items.bounds[item] == size})
+    return best
 
 
 def _steps(group: tuple[int, int, int, int]) -> int:
@@ -130,7 +161,7 @@ def _candidates(items: Items, words: np.ndarray, bounds: np.ndarray) -> set[tupl
 
 def _matches(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, int]]:
     """Fewest edits per text and item, for items within their allowed edits."""
-    best: dict[int, dict[int, int]] = {}
+    best = _short_matches(items, words, bounds)
     if len(words) < RUN or not len(items.runs):
         return best
     regions = set()
@@ -157,7 +188,7 @@ def benchmark_matches(text: Column, items: Items) -> Column:
 
     @F.arrow_udf(_MATCH)
     def search(texts: pa.Array) -> pa.Array:
-        hasher, rows, values = WordHasher(), [0], []
+        hasher, rows, values = WordHasher(by_character=True), [0], []
         for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])]):
             words, bounds = hasher.words(*text_bytes(part.column(0)))
             matches = _matches(items, words, bounds)
@@ -172,11 +203,7 @@ def benchmark_matches(text: Column, items: Items) -> Column:
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[DataFrame]:
-    """The benchmark's items in blocks of about ``block_bytes`` of text.
-
-    Null texts and ids are skipped, and so are items of under three words,
-    which would match by chance.
-    """
+    """The benchmark's items in blocks of about ``block_bytes`` of text; null texts and ids are skipped."""
     usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
@@ -192,7 +219,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, block_bytes: i
     """Benchmark items found in documents: doc_id, item_id, edits, item_words.
 
     An item counts as found if a passage of the text is at most a fifth of
-    the item's words away.  A repeated row repeats its matches.  Of several
+    the item's words away.  Two words must stand there exactly, and a single
+    word must be the whole text, as it would be found by chance.  A repeated row repeats its matches.  Of several
     blocks, each one's matches are stored before the next is read.
     """
     found, blocks, scratch = None, item_blocks(benchmark, block_bytes), Scratch(docs.sparkSession, "benchmark-matches")

@@ -80,6 +80,7 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray  # of each bucket for each bit
     trust: np.ndarray  # in each bit for each language
+    likeness: np.ndarray  # of each bucket to each language: log of its share against an even one
 
 
 def fit(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
@@ -91,18 +92,18 @@ def fit(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS) -> Lang
     )
     languages = sorted(table["lang"].unique())
     if not languages:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << BUCKET_BITS, 0)), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << BUCKET_BITS, 0)), np.zeros((0, 0)), np.zeros((0, 0)))
     counts = np.full((len(languages), 1 << BUCKET_BITS), 0.05)
     np.add.at(counts, (np.searchsorted(languages, table["lang"]), table["bucket"].to_numpy(int)), table["n"])
     shares = counts / counts.sum(1, keepdims=True)
     code = codewords(len(languages))
     weights = np.stack([np.log(shares[b > 0].mean(0)) - np.log(shares[b < 0].mean(0)) for b in code.T], 1) if code.size else np.zeros((1 << BUCKET_BITS, 0))
     trust = np.maximum(code * (shares @ weights), 0) + 1e-6
-    return LanguageModel(languages, code, weights.astype(np.float32), trust / trust.sum(1, keepdims=True))
+    return LanguageModel(languages, code, weights.astype(np.float32), trust / trust.sum(1, keepdims=True), np.log(shares * shares.shape[1]).astype(np.float32))
 
 
-def _decode(model: LanguageModel, texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best language, its probability and whether it is ambiguous, for each text."""
+def _decode(model: LanguageModel, texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best language, its probability, whether it is ambiguous and whether it is foreign to all, for each text."""
     buckets, rows = _trigrams(texts, letters)
     found = np.bincount(rows, minlength=len(texts))
     bits = np.stack([np.bincount(rows, w[buckets], len(texts)) for w in model.weights.T], 1) if model.code.size else np.zeros((len(texts), 0))
@@ -110,31 +111,44 @@ def _decode(model: LanguageModel, texts: pa.Array, letters: np.ndarray) -> tuple
     losses = np.stack([np.logaddexp(0, -bits * word) @ trust for word, trust in zip(model.code, model.trust)], 1)
     order = np.sort(losses, 1)
     lead = order[:, 1] - order[:, 0] if losses.shape[1] > 1 else np.full(len(texts), np.inf)
-    return losses.argmin(1), 1 / np.exp(order[:, :1] - losses).sum(1), lead < MARGIN
+    best = losses.argmin(1)
+    likeness = np.bincount(rows, model.likeness[best[rows], buckets], len(texts))
+    return best, 1 / np.exp(order[:, :1] - losses).sum(1), lead < MARGIN, (found >= EVIDENCE) & (likeness < 0)
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
-    """Struct (lang_pred, score, ambiguous) of a text column.
+    """Struct (lang_pred, score, ambiguous, foreign) of a text column.
 
-    A null text and one without a letter are ``und`` with score 0; so is
-    every text if the model knows no language.
+    A text is foreign if even its best language explains its trigrams worse
+    than chance.  A null text and one without a letter are ``und`` with
+    score 0; so is every text if the model knows no language.
     """
-    kind = "struct<lang_pred:string,score:double,ambiguous:boolean>"
+    kind = "struct<lang_pred:string,score:double,ambiguous:boolean,foreign:boolean>"
 
     @F.arrow_udf(kind)
     def identify(texts: pa.Array) -> pa.Array:
         letters, names, parts = _letters(), np.array(model.languages, object), []
         for part in slices([pa.RecordBatch.from_arrays([texts], names=["text"])]):
-            best, score, ambiguous = _decode(model, part.column(0), letters)
+            best, *found = _decode(model, part.column(0), letters)
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(score), pa.array(ambiguous)], names=["lang_pred", "score", "ambiguous"]
+                [pa.array(names[best], pa.string()), *map(pa.array, found)], names=["lang_pred", "score", "ambiguous", "foreign"]
             ))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
+        flags = [("ambiguous", pa.bool_()), ("foreign", pa.bool_())]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), *flags]))
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"), F.lit(False).alias("foreign"))
     if not model.languages:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), identify(text)).otherwise(unknown)
+    return F.when(_has_letters(text), identify(text)).otherwise(unknown)
+
+
+def _has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def in_known_language(text: Column, model: LanguageModel) -> Column:
+    """Whether a text has letters and is not foreign to all languages of the model, if that knows any."""
+    return _has_letters(text) & ~predicted_language(text, model)["foreign"]
 
 
 def trained(docs: DataFrame) -> LanguageModel:

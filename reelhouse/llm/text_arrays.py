@@ -63,9 +63,14 @@ def lower_table() -> np.ndarray:
 
 
 class WordHasher:
-    """Finds words (runs of one byte class) and hashes each to 64 bits."""
+    """Finds words (runs of one byte class) and hashes each to 64 bits.
 
-    def __init__(self, word_marks: bool = False, fold_case: bool = True):
+    With ``by_character`` each kana or Han character is a word, as such texts
+    have no spaces.
+    """
+
+    def __init__(self, word_marks: bool = False, fold_case: bool = True, by_character: bool = False):
+        self.by_character = by_character
         self.classes = byte_classes(word_marks)
         self.fold = lower_table() if fold_case else np.arange(256, dtype=np.uint8)
         self.powers = self.inverses = np.ones(0, np.uint64)
@@ -89,6 +94,9 @@ class WordHasher:
         kind = self.classes[data]
         change = np.ones(len(data) + 1, bool)
         change[1:-1] = kind[1:] != kind[:-1]
+        if self.by_character:  # U+3000 to U+9FFF, kana and Han: three bytes each
+            starts = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+            change[starts] = change[np.minimum(starts + 3, len(data))] = True
         change[bounds] = True
         cuts = np.flatnonzero(change)
         starts, ends = cuts[:-1], cuts[1:]

@@ -74,8 +74,16 @@ def test_one_block_is_held_at_a_time(spark, monkeypatch):
 def test_odd_texts_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "long long long long long"), (2, "same text")], "item_id long, text string")
     found = contaminated_documents(odd_documents(spark), benchmark).collect()
-    assert [(r.doc_id, r.item_id, r.edits) for r in found] == [(45, 1, 0)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(39, 2, 0), (39, 2, 0), (42, 2, 0), (45, 1, 0)]
     none = spark.createDataFrame([], "item_id long, text string")
     assert contaminated_documents(odd_documents(spark), none).collect() == []
     assert without_benchmark(odd_documents(spark), none).columns == odd_documents(spark).columns
     assert contaminated_documents(no_documents(spark), benchmark).collect() == []
+
+
+def test_short_and_unspaced_items(spark):
+    items = ["forty two", "Paris", "日本の首都はどこですか、答えてください", "東京"]
+    texts = ["it is Forty-two, I think", "forty and two", "Paris", "in Paris", "問題。日本の首都はどこですか、答えてください。以上", "日本の首都はどこですか答えてくださいね", "京都と東京です", "京の東", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated_documents(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (2, 1), (4, 2), (5, 2), (6, 3)}
