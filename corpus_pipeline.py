@@ -16,9 +16,8 @@ from reelhouse.sources.catalogue import read_table
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop empty texts and those without letters, which have no language; if none can be learned, all go."""
-    found = language_id.predicted_language(F.col("text"), language_id.fit(docs, F.lit(True)))
-    return docs.where(found["lang_pred"] != language_id.UNKNOWN)
+    """Drop texts without letters and those in none of the languages that ``docs`` names; without names, only the former."""
+    return docs.where(language_id.in_known_language(F.col("text"), language_id.fit(docs, F.lit(True))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,4 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark, "pipeline")
     for _, stage in STAGES:
         docs = scratch.save(stage(spark, docs, sf_dir))
+        scratch.drop(keep=1)
     return docs
