@@ -145,7 +145,8 @@ def test_invalid_record_keeps_old_staged_day(spark, tmp_path):
                [_sale(7), _sale(8, price="8"), _sale(9, price=1.5), _sale(10, price=2147483648)])
     bad.answer("2024-01-01", "2024-01-03 01:00", 2, 404, NOT_FOUND)
     out = si.extract_stage_day(spark, bad.write(tmp_path / "v2"), "src1", "2024-01-01", lake=lake)
-    assert sorted(r.price for r in out.collect()) == [1, 2]
+    assert out.collect() == [], "the surviving run is rejected"
+    assert sorted(r.price for r in read_staged(spark, lake).collect()) == [1, 2], "the zone keeps the older day"
     quarantine = si.stage_sales_quarantine(spark, str(tmp_path / "v2"), lake=str(tmp_path / "lake2"))
     reasons = sorted(((r.price, r.reason) for r in quarantine.collect()), key=repr)
     assert reasons == [(7, None), (None, "price"), (None, "price"), (None, "price")]
