@@ -3,16 +3,17 @@
 Dumps follow the usual database export rules: fields holding commas,
 double quotes or line breaks are quoted with inner quotes doubled, NULL is
 an empty unquoted field (a quoted empty field is empty text), and lists
-are written as ``{a,b}``.  Every table is read with its declared types --
-no inference pass over the data -- in ``FAILFAST`` mode, so a malformed
-row stops the load instead of shifting columns.
+are written as ``{a,b}``.  The catalogue's tables are read with their
+declared types, without a pass over the data; ``load_found_dumps`` loads any
+other dump with the types that its values allow.  A malformed row stops the
+load (``FAILFAST``) instead of shifting columns.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Declared column types of the dumped tables.
@@ -94,3 +95,78 @@ def dump_profile(tables: dict[str, DataFrame]) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "rows_read", F.col("null_cells").cast("long"))
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+_WHOLE = r"\A-?(0|[1-9][0-9]*)\z"
+_NUMBER = r"\A-?(0|[1-9][0-9]*)([.][0-9]+)?\z"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
+_SQL_TYPES = {"long": "bigint", "date": "date", "timestamp": "timestamp_ntz", "text": "string"}
+
+
+def _column_facts(name: str, position: int, cell: Column) -> Column:
+    """What the filled cells of one column allow, as an aggregate of the whole column."""
+    number = F.when(cell.rlike(_NUMBER), cell)
+    whole = F.length(F.regexp_replace(F.regexp_extract(number, _NUMBER, 1), "^0$", ""))
+    fraction = F.regexp_extract(number, _NUMBER, 2)
+    fits = {
+        "long": cell.rlike(_WHOLE) & cell.try_cast("bigint").isNotNull(),
+        "decimal": number.isNotNull(),
+        "date": cell.rlike(_DATE) & cell.try_cast("date").isNotNull(),
+        "timestamp": cell.rlike(_TIMESTAMP) & cell.try_cast("timestamp_ntz").isNotNull(),
+    }
+    return F.struct(
+        F.lit(name).alias("column_name"), F.lit(position).alias("position"), F.count(cell).alias("filled"),
+        *[F.coalesce(F.bool_and(F.when(cell.isNotNull(), fit)), F.lit(False)).alias(kind) for kind, fit in fits.items()],
+        F.max(whole).alias("whole_digits"), F.max(F.greatest(F.length(fraction) - 1, F.lit(0))).alias("scale"),
+        F.max(F.greatest(F.length(F.rtrim(fraction, F.lit("0"))) - 1, F.lit(0))).alias("needed_scale"),
+    )
+
+
+def _chosen_type(facts: Row) -> tuple[str, str]:
+    """The first type that keeps every value: its plain name and its SQL type."""
+    for kind in ("long", "decimal", "date", "timestamp"):
+        if facts[kind] and kind != "decimal":
+            return kind, _SQL_TYPES[kind]
+        if facts[kind] and facts.whole_digits + facts.needed_scale <= 38:
+            return kind, f"decimal(38,{min(facts.scale, 38 - facts.whole_digits)})"
+    return "text", _SQL_TYPES["text"]
+
+
+def load_found_dumps(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Load every headed ``<name>.csv`` in a folder, whatever its columns, and register it as view ``<name>``.
+
+    A column gets the first type that keeps all its filled cells: long,
+    decimal (38 digits), date, timestamp, else text.  Numbers written with a
+    leading zero, a plus sign, an exponent or white space stay text, and so
+    does a column without filled cells.  All dumps are examined in one job.
+
+    Returns (table_name, column_name, position, type, filled), a row per column.
+    A folder without dumps gives no rows; a dump without a header is left out.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dump_dir.rstrip('/')}/*.csv")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    texts, facts = {}, []
+    for place in (status.getPath() for status in found):
+        # Part files whose headers differ are an error, not shifted columns.
+        table = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(place.toString())
+        if table.columns:
+            name = place.getName().removesuffix(".csv")
+            texts[name] = table
+            cells = table.toDF(*[f"c{i}" for i in range(len(table.columns))])
+            columns = F.array(*[_column_facts(c, i + 1, cells[f"c{i}"]) for i, c in enumerate(table.columns)])
+            facts.append(cells.agg(columns.alias("facts")).select(F.lit(name).alias("table_name"), F.inline("facts")))
+    chosen: dict[str, list] = {name: [] for name in texts}
+    report = []
+    for row in reduce(DataFrame.unionByName, facts).orderBy("position").collect() if facts else []:  # one row per column
+        kind, sql_type = _chosen_type(row)
+        chosen[row.table_name].append((row.column_name, sql_type))
+        report.append((row.table_name, row.column_name, row.position, kind, row.filled))
+    for name, columns in chosen.items():
+        typed = [F.col(_quoted(c)).cast(sql_type).alias(c) for c, sql_type in columns]
+        texts[name].select(*typed).createOrReplaceTempView(_quoted(name))
+    return spark.createDataFrame(report, "table_name string, column_name string, position int, type string, filled long")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
