@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.names import fold_key, fold_name_key
@@ -217,31 +217,30 @@ GROUP BY norm_name HAVING count(DISTINCT actor_id) >= 2
 """
 
 
+def _distinct_key(df: DataFrame, column: str) -> Column:
+    """A short stand-in for a value: equal for equal values only.  Long texts are hashed, to a length that no kept text has."""
+    if df.schema[column].dataType.typeName() != "string":
+        return F.col(column)
+    return F.when(F.length(column) > 64, F.concat(F.lit("#"), F.sha2(column, 256))).otherwise(F.col(column))
+
+
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every column of every table."""
+    """Rows, NULLs and distinct non-NULL values of every column of every table.
+
+    Each column is counted by itself from its own part of the files, so no row
+    is copied once per column, and repeats are removed before the shuffle.
+    """
     t = Tables(spark, root)
     parts = []
     for name in ALL_TABLES:
         df = t(name)
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count(F.col(c)).alias(f"__n{i}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"__d{i}"))
-        stats = df.agg(*aggs)
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.col("__rows") - F.col(f"__n{i}")).alias("nulls"),
-                    F.col(f"__d{i}").alias("distinct_values"),
-                )
-                for i, c in enumerate(df.columns)
-            ]
-        )
-        parts.append(
-            stats.select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), F.explode(cells).alias("c"))
-            .select("table_name", "c.column_name", "rows", "c.nulls", "c.distinct_values")
-        )
+        for c in df.columns:
+            values = df.groupBy(_distinct_key(df, c).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            parts.append(values.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
+                F.count("value").alias("distinct_values"),
+            ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "rows", "nulls", "distinct_values"))
     return reduce(DataFrame.unionByName, parts)
 
 

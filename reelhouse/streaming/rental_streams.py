@@ -10,15 +10,16 @@ itself is at-least-once, and each batch rewrites only what it changed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.ordered_scan import merge_intervals, sessionize
+from reelhouse.operators.ordered_scan import merge_intervals, sessionize, with_running_max
 from reelhouse.plans.building_blocks import money
 from reelhouse.session import fresh_dir
 from reelhouse.sinks.zones import replace_partitions
 from reelhouse.sources.catalogue import read_table
-from reelhouse.streaming.sources import run_available, stream_folder, stream_table
+from reelhouse.streaming.sources import run_available, stream_table
 
 
 def _versioned_writer(target: str):
@@ -77,23 +78,69 @@ FROM rental GROUP BY 1, 2
 """
 
 
+_ON_TIME_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, rentals long, latest timestamp_ntz, batch_id long"
+
+
+def _stored(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows of a stream's result table; none before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def run_counts_on_time(rentals: DataFrame, checkpoint: str, target: str, delay: str = "1 day") -> None:
+    """Count rentals per hour in ``target``, leaving out each that arrives more than ``delay`` late.
+
+    Every rental is held against the latest rental time that arrived before
+    it, in the order in which rentals were keyed in (``last_update``, then
+    ``rental_id``).  So the result does not depend on how the stream is cut
+    into batches, as it would if the limit moved only between them.
+    """
+    spark = rentals.sparkSession
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # The latest rental is never late itself, so the stored counts know it.
+        seen = _stored(spark, target, _ON_TIME_SCHEMA).where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        rows = batch.select("rental_id", "rental_date", "last_update", F.lit("all").alias("stream"))
+        ordered = with_running_max(rows, "stream", "last_update", "rental_id", F.col("rental_date"), "newest", "day")
+        limit = F.greatest("newest", F.lit(seen).cast("timestamp_ntz")) - F.expr(f"INTERVAL '{delay}'")
+        on_time = ordered.where(limit.isNull() | (F.col("rental_date") >= limit))
+        hour = F.date_trunc("hour", "rental_date").cast("timestamp_ntz")
+        counts = on_time.groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("latest"))
+        replace_partitions(
+            counts.withColumn("window_end", F.expr("window_start + INTERVAL 1 HOUR")).withColumn("batch_id", F.lit(batch_id)),
+            target, "parquet", ["batch_id"],
+        )
+
+    run_available(rentals.writeStream.foreachBatch(add), checkpoint)
+
+
+def read_counts_on_time(spark: SparkSession, target: str) -> DataFrame:
+    return _stored(spark, target, _ON_TIME_SCHEMA).groupBy("window_start", "window_end").agg(F.sum("rentals").alias("rentals"))
+
+
 def rental_counts_with_watermark(
     spark: SparkSession, root: str, checkpoint: str | None = None, target: str | None = None, delay: str = "1 day"
 ) -> DataFrame:
-    """Hourly rental counts that ignore rows arriving more than ``delay`` behind
-    the latest rental time seen; the watermark also bounds the state kept.
+    """Hourly rental counts that leave out rentals arriving more than ``delay`` behind the latest rental time seen."""
+    base = fresh_dir(spark, "hourly-counts-on-time")
+    target = target or f"{base}/table"
+    run_counts_on_time(stream_table(spark, root, "rental"), checkpoint or f"{base}/checkpoint", target, delay)
+    return read_counts_on_time(spark, target)
 
-    Rentals are landed quarter by quarter in the order they were keyed in,
-    and the stream catches up after each landing, as it would live.
-    """
-    base = fresh_dir(spark, "hourly-counts-watermark")
-    target, checkpoint = target or f"{base}/table", checkpoint or f"{base}/checkpoint"
-    rentals = read_table(spark, root, "rental", "rental_date", "last_update")
-    quarter = F.date_trunc("quarter", "last_update")
-    for row in rentals.select(quarter.alias("q")).distinct().orderBy("q").collect():  # one row per quarter
-        rentals.where(quarter.eqNullSafe(F.lit(row.q))).write.mode("append").parquet(f"{base}/landed")
-        run_hourly_counts(stream_folder(spark, f"{base}/landed", rentals.schema), checkpoint, target, delay)
-    return read_hourly_counts(spark, target)
+
+RENTAL_COUNTS_WITH_WATERMARK_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, rental_date) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, rental_date) + INTERVAL 1 HOUR AS window_end, count(*) AS rentals
+FROM (SELECT rental_date, max(rental_date) OVER (
+        ORDER BY last_update, rental_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM rental)
+WHERE newest IS NULL OR rental_date >= newest - INTERVAL 1 DAY
+GROUP BY 1, 2
+"""
 
 
 SESSION_BUCKETS = 64
@@ -109,12 +156,7 @@ def _customer_bucket(buckets: int):
 
 def _latest_sessions(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
     """The newest stored version of every customer bucket (versions older than ``before``)."""
-    try:
-        stored = spark.read.schema(_SESSION_SCHEMA).parquet(target)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], _SESSION_SCHEMA)
+    stored = _stored(spark, target, _SESSION_SCHEMA)
     if before is not None:
         stored = stored.where(F.col("batch_id") < before)
     newest = stored.groupBy("customer_bucket").agg(F.max("batch_id").alias("batch_id"))

@@ -92,12 +92,27 @@ def test_registered_stream_jobs_match_sql(spark, sf001):
     assert_matches_sql(ss.sales_running_revenue_stream(spark, sf001), sf001, ss.SALES_RUNNING_REVENUE_STREAM_SQL)
 
 
-def test_watermark_drops_only_late_rows(spark, sf001):
-    kept = {r.window_start: r.rentals for r in rs.rental_counts_with_watermark(spark, sf001).collect()}
-    full = {r.window_start: r.rentals for r in rs.rental_hourly_counts_stream(spark, sf001).collect()}
-    assert kept and set(kept) <= set(full)
-    assert all(kept[w] <= full[w] for w in kept)
-    assert sum(kept.values()) < sum(full.values())
+def test_late_rentals_are_dropped_alike_in_any_batches(spark, sf001, tmp_path):
+    whole = rs.rental_counts_with_watermark(spark, sf001)
+    assert_matches_sql(whole, sf001, rs.RENTAL_COUNTS_WITH_WATERMARK_SQL)
+    src = f"{sf001}/rental.parquet"
+    live, release = staged_feed(tmp_path, src, 4, sort_by=[("last_update", "ascending"), ("rental_id", "ascending")])
+    cp, target = str(tmp_path / "cp"), str(tmp_path / "counts")
+    for files in (2, 4):
+        release(files)
+        rs.run_counts_on_time(stream_folder(spark, live, spark.read.parquet(src).schema, 1), cp, target)
+    assert_matches_sql(rs.read_counts_on_time(spark, target), sf001, rs.RENTAL_COUNTS_WITH_WATERMARK_SQL)
+
+
+def test_each_rental_is_held_against_those_before_it(spark, tmp_path):
+    # made-up rentals in the order keyed in; the limit moves within the one batch
+    days = ["2024-01-10 12:00", "2024-01-09 12:00", "2024-01-09 11:59", "2024-01-12 00:00", "2024-01-10 12:00", "2024-01-11 00:00"]
+    rows = [(i, day, f"2024-01-{12 + i} 00:00") for i, day in enumerate(days)]
+    spark.createDataFrame(rows, "rental_id long, rental_date string, last_update string").selectExpr(
+        "rental_id", "cast(rental_date as timestamp_ntz) rental_date", "cast(last_update as timestamp_ntz) last_update"
+    ).write.parquet(f"{tmp_path}/rental.parquet")
+    got = sorted((str(r.window_start)[:16], r.rentals) for r in rs.rental_counts_with_watermark(spark, str(tmp_path)).collect())
+    assert got == [("2024-01-09 12:00", 1), ("2024-01-10 12:00", 1), ("2024-01-11 00:00", 1), ("2024-01-12 00:00", 1)]
 
 
 def test_folder_tables_stream_completely(spark, sf001, tmp_path):
