@@ -59,6 +59,17 @@ def with_running_max(df: DataFrame, key: str, ts: str, tiebreak: str, value: Col
     ).drop(_B, "_value", "_within", "_carried")
 
 
+def with_running_sum(df: DataFrame, key: str, ts: str, tiebreak: str, value: Column, name: str, bucket: str = "day") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one, per ``key``, in (``ts``, ``tiebreak``) order."""
+    rows = df.withColumn(_B, F.date_trunc(bucket, F.col(ts))).withColumn("_value", value)
+    so_far = Window.partitionBy(key, _B).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, _B).agg(F.sum("_value").alias("_total")).select(key, _B, F.sum("_total").over(buckets).alias("_carried"))
+    return rows.withColumn("_within", F.sum("_value").over(so_far)).join(carried, [key, _B], "left").withColumn(
+        name, F.col("_within") + F.coalesce("_carried", F.lit(0))
+    ).drop(_B, "_value", "_within", "_carried")
+
+
 def sessionize(
     df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int, bucket: str = "hour"
 ) -> DataFrame:
