@@ -14,13 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.linear import balanced_cost, decision, fit_hinge, fit_sigmoid, sigmoid
 from reelhouse.llm.text_arrays import WordHasher, row_numbers, slices, text_bytes
+from reelhouse.llm.training_rows import labelled_texts
+from reelhouse.sources.catalogue import read_table
 
 BITS, KEPT_WORDS, FOLDS, TOXIC_FROM = 22, 2_000, 3, 0.5
+SAMPLE_ROWS = 6_000  # labelled texts to fit on
+TELLING_FROM = 6.6  # chi-square of a word that a model uses
 
 
 @dataclass
@@ -47,8 +51,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_words(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Word buckets that differ most between texts with and without some category (chi-square)."""
+def _telling_words(rows: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
+    """For each category, the word buckets that differ most between texts with and without it (chi-square)."""
     chosen = []
     totals = np.bincount(np.concatenate(rows), minlength=1 << BITS).astype(float)
     common = np.flatnonzero(totals >= 3)
@@ -58,8 +62,8 @@ def _telling_words(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         expected = totals[common] * share
         score = (inside[common] - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9)
         best = np.argsort(-score)[:KEPT_WORDS]
-        chosen.append(common[best[score[best] > 6.6]])  # one per cent level
-    return np.unique(np.concatenate(chosen))
+        chosen.append(np.sort(common[best[score[best] > TELLING_FROM]]))
+    return chosen
 
 
 def fit(texts: DataFrame, categories: list[str]) -> Chain:
@@ -68,14 +72,16 @@ def fit(texts: DataFrame, categories: list[str]) -> Chain:
     table = texts.select(flags, "text").mapInArrow(_extract, "labels array<int>, words array<int>").toPandas()
     labels = np.array([np.asarray(x) for x in table["labels"]], int).reshape(-1, len(categories))
     rows = [np.asarray(w, int) for w in table["words"]]
-    words = _telling_words(rows, labels) if len(rows) else np.zeros(0, int)
-    seen = [np.searchsorted(words, r[np.isin(r, words)]) for r in rows]
+    telling = _telling_words(rows, labels) if len(rows) else [np.zeros(0, int)]
+    words = np.unique(np.concatenate(telling))
     size, fold = len(words) + len(categories), np.arange(len(rows)) % FOLDS
     earlier = np.zeros((len(rows), 0))
     weights, slopes = np.zeros((len(categories), size + 1)), np.tile([0.0, -30.0], (len(categories), 1))
     for k in range(len(categories)):
         signs = np.where(labels[:, k] > 0, 1, -1)
         if len(set(signs.tolist())) == 2:
+            # Words that only tell of other categories would let the model learn its texts by heart.
+            seen = [np.searchsorted(words, r[np.isin(r, telling[k])]) for r in rows]
             own = [(np.append(s, len(words) + np.arange(k)), np.append(np.ones(len(s)), p)) for s, p in zip(seen, earlier)]
             cost, held = balanced_cost(signs, 1.0), np.zeros(len(rows))
             for f in range(FOLDS):
@@ -126,3 +132,15 @@ def toxic_documents(docs: DataFrame, chain: Chain, threshold: float = TOXIC_FROM
     return scored.where(F.col("p")[len(chain.categories) - 1] >= threshold).select(
         "doc_id", *[F.col("p")[k].alias(c) for k, c in enumerate(chain.categories)]
     )
+
+
+def documents_found_toxic(spark: SparkSession, root: str) -> DataFrame:
+    """Toxic documents of the whole table, by a chain learned from about ``SAMPLE_ROWS`` labelled ones.
+
+    The labels mark low quality and toxicity.  Whether a text is of low
+    quality is predicted first, and helps to tell whether it is toxic.
+    """
+    docs = read_table(spark, root, "documents", "doc_id", "text")
+    labels = read_table(spark, root, "labels", "doc_id", "quality", "toxic")
+    texts = labelled_texts(docs, labels, F.lit(True), SAMPLE_ROWS).select("text", "toxic", (F.col("quality") == 0).alias("low_quality"))
+    return toxic_documents(docs, fit(texts, ["low_quality", "toxic"]))

@@ -85,3 +85,36 @@ def test_chain_finds_toxic_documents(spark):
     assert toxicity.toxic_documents(odd_documents(spark), chain).collect() == []
     untaught = toxicity.fit(spark.createDataFrame([], schema), ["a", "toxic"])
     assert toxicity.toxic_documents(odd_documents(spark), untaught).collect() == []
+
+
+def bucket(word, bits):
+    """The feature number of one word, taken by itself."""
+    import pyarrow as pa
+
+    return int(WordHasher().words(*text_bytes(pa.array([word])))[0][0] >> np.uint64(64 - bits))
+
+
+def test_chain_probabilities_equal_a_plain_sum_of_weights(spark):
+    schema = "doc_id long, text string, a int, b int, toxic int"
+    chain = toxicity.fit(spark.createDataFrame(toxic_rows(400, 3), schema), ["a", "b", "toxic"])
+    held = toxic_rows(40, 4)
+    rows = spark.createDataFrame(held, schema).select("doc_id", toxicity.category_probabilities(F.col("text"), chain).alias("p")).collect()
+    scores, known = {r.doc_id: r.p for r in rows}, {int(w): i for i, w in enumerate(chain.words)}
+    assert len(scores) == 40
+    for doc_id, text, *_ in held:
+        earlier = []
+        places = {known.get(bucket(w.strip(","), toxicity.BITS)) for w in text.split()} - {None}
+        for k, weights in enumerate(chain.weights):
+            total = weights[-1] + sum(weights[p] for p in places) + sum(w * p for w, p in zip(weights[len(known):], earlier))
+            earlier.append(1 / (1 + np.exp(-(chain.slopes[k, 0] * total + chain.slopes[k, 1]))))
+        assert np.allclose(scores[doc_id], earlier, atol=1e-9)
+
+
+def test_toxicity_of_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    rows = docs.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").withColumn("low_quality", F.col("quality") == 0)
+    chain = toxicity.fit(rows.where("doc_id % 3 != 0"), ["low_quality", "toxic"])
+    held = rows.where("doc_id % 3 = 0")
+    toxic = {r.doc_id: r.toxic for r in held.select("doc_id", "toxic").collect()}
+    found = [toxic[r.doc_id] for r in toxicity.toxic_documents(held, chain).collect()]
+    assert sum(found) > 0.8 * sum(toxic.values()) and found.count(0) < 0.1 * len(found)
