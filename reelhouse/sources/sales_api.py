@@ -13,7 +13,8 @@ Options:
   with an ``Authorization`` header) or a folder of page files
   ``<folder>/<ds>/<page>.json`` (a missing file answers 404; a
   ``<page>.retry`` file lists transient statuses answered before the page).
-* ``source``: the feed name recorded with each answer (default ``src1``).
+* ``source``: the feed name recorded with each answer (default ``src1``);
+  ``sources``, a JSON array of names, asks for every day of each.
 * ``dates``: comma-separated ``YYYY-MM-DD`` days.
 * ``lanes`` (default 1) tasks that share a day.  Its last page is not known
   beforehand, so each lane takes every ``lanes``-th page and goes on until
@@ -60,12 +61,16 @@ NOT_FOUND_BODY = json.dumps({"detail": "Not Found"})
 Send = Callable[[str, str, int, int], tuple[int, str]]
 
 
+#: So many tasks, if there is work for them, before a task gets more than one lane; and the most lanes of a task.
+TASKS, LANES_A_TASK = 200, 64
+
+
 class LanePartition(InputPartition):
-    """The pages ``lane``, ``lane + lanes``, ... of one day."""
+    """Lanes (source, ds, lane) for one task: each has the pages ``lane``, ``lane + lanes``, ... of a day."""
 
-    def __init__(self, ds: str, lane: int, started: dt.datetime):
-        super().__init__((ds, lane, started))
-        self.ds, self.lane, self.started = ds, lane, started
+    def __init__(self, work: list[tuple[str, str, int]], started: dt.datetime):
+        super().__init__((work, started))
+        self.work, self.started = work, started
 
 
 def is_transient(status: int) -> bool:
@@ -117,7 +122,7 @@ class SalesApiReader(DataSourceReader):
         if not self.endpoint and send is None:
             raise ValueError("option 'endpoint' is required")
         remote = self.endpoint.startswith(("http://", "https://"))
-        self.source = options.get("source", "src1")
+        self.sources = json.loads(options["sources"]) if "sources" in options else [options.get("source", "src1")]
         self.dates = [d.strip() for d in options.get("dates", "").split(",") if d.strip()]
         if not self.dates:
             raise ValueError("option 'dates' is required")
@@ -133,7 +138,9 @@ class SalesApiReader(DataSourceReader):
 
     def partitions(self):
         started = dt.datetime.now(dt.UTC).replace(tzinfo=None)  # lanes and repeated tasks belong to one run
-        return [LanePartition(d, lane, started) for d in self.dates for lane in range(1, self.lanes + 1)]
+        work = [(source, d, lane) for source in self.sources for d in self.dates for lane in range(1, self.lanes + 1)]
+        tasks = max(min(len(work), TASKS), -(-len(work) // LANES_A_TASK))
+        return [LanePartition(work[i::tasks], started) for i in range(tasks)]  # lanes of a day go to different tasks
 
     def _ask_api(self, source: str, ds: str, page: int, attempt: int) -> tuple[int, str]:
         return _http_answer(self.endpoint, os.environ.get(self.token_env), ds, page)
@@ -142,22 +149,25 @@ class SalesApiReader(DataSourceReader):
         return _file_answer(self.endpoint.removeprefix("file://"), ds, page, attempt)
 
     def read(self, partition: LanePartition):
-        started = partition.started
-        for page in range(partition.lane, self.max_pages + 1, self.lanes):
+        for source, ds, lane in partition.work:
+            yield from self._read_lane(source, ds, lane, partition.started)
+
+    def _read_lane(self, source: str, ds: str, lane: int, started: dt.datetime):
+        for page in range(lane, self.max_pages + 1, self.lanes):
             for attempt in range(1, self.max_retries + 2):
                 if attempt > 1:
                     time.sleep(min(self.wait * 2 ** (attempt - 2), 30))
-                status, body = self.send(self.source, partition.ds, page, attempt)
+                status, body = self.send(source, ds, page, attempt)
                 received = dt.datetime.now(dt.UTC).replace(tzinfo=None)
                 yield (
-                    _answer_id(self.source, partition.ds, started, page, attempt),
-                    self.source, partition.ds, started, page, attempt, status, body, received,
+                    _answer_id(source, ds, started, page, attempt),
+                    source, ds, started, page, attempt, status, body, received,
                 )
                 if not is_transient(status):
                     break
             if status != 200 or _is_short(body, self.short_page):
                 return
-        raise RuntimeError(f"{self.source} {partition.ds}: more than {self.max_pages} pages")
+        raise RuntimeError(f"{source} {ds}: more than {self.max_pages} pages")
 
 
 class SalesApiDataSource(DataSource):
