@@ -307,3 +307,26 @@ def test_rejected_day_of_a_reused_lake_gives_no_rows(spark, tmp_path):
     log.write(tmp_path / "tables")
     assert run() == (0, 0)
     assert read_staged(spark, Lake(lake)).count() == 1, "the older staged day stays in the zone"
+
+
+def test_publishing_lists_the_raw_zone_once(spark, tmp_path, monkeypatch):
+    """Answers made up for the test: three feeds with a day of one record each."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from reelhouse.sinks import zones
+
+    at = dt.datetime(2022, 8, 2)
+    rows = [
+        {"response_id": 2 * i + page, "source": f"src{i}", "ds": "2022-08-01", "run_started_at": at, "page": page, "attempt": 1,
+         "status": status, "body": body, "received_at": at}
+        for i in range(3) for page, status, body in ((1, 200, f'[{{"price":{i}}}]'), (2, 404, "{}"))
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "api_responses.parquet")
+    calls, read_raw = [], zones.read_raw
+    monkeypatch.setattr(zones, "read_raw", lambda *a: calls.append(a) or read_raw(*a))
+    published = si.publish_sales_range(spark, str(tmp_path), lake=str(tmp_path / "lake")).collect()
+    assert sorted((r.source, r.day, r.record) for r in published) == [(f"src{i}", "01", f'{{"price":{i}}}') for i in range(3)]
+    assert len(calls) == 1
