@@ -214,11 +214,6 @@ def folders_holding(spark: SparkSession, pattern: str, levels: int) -> list[str]
     return found
 
 
-def published_sources(spark: SparkSession, lake: Lake) -> list[str]:
-    """The feeds that have a published folder."""
-    return sorted(folder.rsplit("/", 1)[1] for folder in folders_holding(spark, f"{lake.root}/published/*/sales/v1", 2))
-
-
 def clear_day(spark: SparkSession, lake: Lake, zone: str, source: str, day: dt.date) -> None:
     """Replace a day of the raw, staged or published zone by an empty file."""
     escaped = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(source)
@@ -232,21 +227,24 @@ def days_held(spark: SparkSession, lake: Lake) -> DataFrame:
     Files are listed, not read.  Only small ones are opened, as an Avro
     header or blank lines may be all that they hold.
     """
-    feeds = published_sources(spark, lake)
-    places = [("raw", lake.raw, "text", None), ("staged", lake.staged, AVRO_FORMAT, None), *(("published", lake.published(f), "text", f) for f in feeds)]
     held = [spark.createDataFrame([], "zone string, source string, ds date")]
-    for zone, path, fmt, feed in places:
-        if not _has_partitions(spark, path):
-            continue
-        parts = "source string, ds date" if feed is None else "year string, month string, day string"
-        day = ["source", "ds"] if feed is None else [F.lit(feed).alias("source"), F.to_date(F.concat_ws("-", "year", "month", "day")).alias("ds")]
-        files = spark.read.format("binaryFile").schema(f"path string, modificationTime timestamp, length long, content binary, {parts}").load(path)
+    for zone, path, fmt in (("raw", lake.raw, "text"), ("staged", lake.staged, AVRO_FORMAT), ("published", f"{lake.root}/published", "text")):
+        if zone == "published":
+            if not folders_holding(spark, path, 0):
+                continue
+            parts, reader = "", spark.read.option("recursiveFileLookup", "true")
+            day = [_published_day()[0], F.to_date(F.concat_ws("-", *_published_day()[1:])).alias("ds")]
+        else:
+            if not _has_partitions(spark, path):
+                continue
+            parts, reader, day = ", source string, ds date", spark.read.option("basePath", path), ["source", "ds"]
+        files = reader.format("binaryFile").schema(f"path string, modificationTime timestamp, length long, content binary{parts}").load(path)
         small = [r.path for r in files.where(F.col("length").between(1, SMALL_FILE)).select("path").collect()]
         found = [files.where(F.col("length") > SMALL_FILE).select(*day)]
         if small:
             data = "client string" if fmt == AVRO_FORMAT else "value string"
-            rows = spark.read.format(fmt).schema(f"{data}, {parts}").option("basePath", path).load(small)
-            found.append(rows.where("length(value) > 0").select(*day) if fmt == "text" else rows.select(*day))
+            rows = reader.format(fmt).schema(f"{data}{parts}").load(small)
+            found.append((rows.where("length(value) > 0") if fmt == "text" else rows).select(*day))
         held += [f.select(F.lit(zone).alias("zone"), "source", "ds") for f in found]
     return reduce(DataFrame.unionByName, held).distinct()
 
