@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators.ordered_scan import merge_intervals, sessionize, with_running_max
+from reelhouse.operators.ordered_scan import merge_intervals, with_running_max
 from reelhouse.plans.building_blocks import money
 from reelhouse.session import fresh_dir
 from reelhouse.sinks.zones import replace_partitions
@@ -169,9 +169,9 @@ def run_sessions(
     """Maintain customer visit sessions in ``target``; late rows may merge or extend
     earlier sessions and none is dropped.
 
-    Each micro-batch sessionizes its own rows, merges those summaries with
-    the stored sessions of the customer buckets it touched (sessions are
-    gap-separated chains, so merging summaries is exact) and writes those
+    Each micro-batch merges its rentals, each a visit of one moment, with the
+    stored sessions of the customer buckets it touched (sessions are
+    gap-separated chains, so one merge of both is exact) and writes those
     buckets as the batch's version.  Untouched buckets are not rewritten,
     and a replayed batch rebuilds the same version from the versions
     before it, so nothing is counted twice.
@@ -180,11 +180,11 @@ def run_sessions(
     spark = rentals.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("customer_id", "rental_date", "rental_id").persist()
+        rows = batch.select("customer_id", "rental_date").persist()
         try:
             touched = [r[0] for r in rows.select(_customer_bucket(buckets)).distinct().collect()]
-            fresh = sessionize(rows, "customer_id", "rental_date", "rental_id", gap).select(
-                "customer_id", "session_start", "session_end", F.col("rows").alias("rentals")
+            fresh = rows.select(
+                "customer_id", F.col("rental_date").alias("session_start"), F.col("rental_date").alias("session_end"), F.lit(1).cast("long").alias("rentals")
             )
             stored = _latest_sessions(spark, target, before=batch_id).where(F.col("customer_bucket").isin(touched))
             merged = merge_intervals(

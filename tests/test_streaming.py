@@ -191,3 +191,19 @@ def test_store_revenue_whichever_side_comes_first(spark, data_root, tmp_path):
             release(3)
         run()  # the stopped query goes on from its checkpoint
         assert_matches_sql(rs.read_store_revenue(spark, target), root, rs.STORE_REVENUE_STREAM_SQL)
+
+
+def test_new_rentals_are_merged_once(spark, tmp_path, monkeypatch):
+    """Rentals made up for the test; the second batch joins two visits of the first."""
+    import datetime as dt
+
+    merged, merge = [], rs.merge_intervals
+    monkeypatch.setattr(rs, "merge_intervals", lambda df, *a: merged.append(df) or merge(df, *a))
+    at = lambda minute: dt.datetime(2024, 1, 1, 10) + dt.timedelta(minutes=minute)
+    feed = tmp_path / "feed"
+    for minutes in ((0, 60, 60), (30,)):
+        spark.createDataFrame([(i, 1, at(m)) for i, m in enumerate(minutes)], "rental_id long, customer_id long, rental_date timestamp_ntz").coalesce(1).write.mode("append").parquet(str(feed))
+        rs.run_sessions(stream_folder(spark, str(feed), "rental_id long, customer_id long, rental_date timestamp_ntz"), str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert [tuple(r) for r in rs.read_sessions(spark, str(tmp_path / "out")).collect()] == [(1, at(0), at(60), 4)]
+    # The merge is the only step that orders rentals: nothing before it needs a window.
+    assert len(merged) == 2 and not any("Window" in df._jdf.queryExecution().analyzed().toString() for df in merged)
