@@ -22,9 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.jobs.sales_ingest import raw_of_days, stage
-from reelhouse.plans.sales_reports import typed_records
-from reelhouse.session import fresh_dir
+from reelhouse.jobs.sales_ingest import stage
+from reelhouse.session import Scratch, fresh_dir
 from reelhouse.sinks import zones
 from reelhouse.sinks.zones import Lake, replace_partitions
 from reelhouse.sources.api_log import ANSWER_COLUMNS, DAY_KEY, SURVIVING_RECORDS_SQL, AnswerLog
@@ -39,15 +38,14 @@ def _totals(lake: Lake) -> str:
     return f"{lake.root}/day_totals"
 
 
-def _touched_answers(spark: SparkSession, lake: Lake, batch: DataFrame) -> DataFrame:
-    """Every landed answer of the days this batch touched.
+def _touched_answers(spark: SparkSession, lake: Lake, batch: DataFrame, touched: DataFrame) -> DataFrame:
+    """Every landed answer of the days (source, ds) that this batch touched.
 
     The answer table is partitioned by (source, ds, batch_id); the batch's
     dates -- one short value per calendar day, whatever the number of
     sources -- become a partition filter, so only those dates' folders are
     read, however long the history grows.
     """
-    touched = batch.select("source", "ds").distinct()
     dates = [r.ds for r in touched.select("ds").distinct().collect()]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields) + ", batch_id long"
     landed = spark.read.schema(schema).parquet(_landed(lake)).where(F.col("ds").isin(dates))
@@ -56,29 +54,18 @@ def _touched_answers(spark: SparkSession, lake: Lake, batch: DataFrame) -> DataF
 
 def process_answers(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of answers to the lake."""
-    batch = batch.select(*ANSWER_COLUMNS).persist()
-    try:
-        replace_partitions(
-            batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"],
-            cluster=False,
-        )
-        log = AnswerLog(spark, None, frame=_touched_answers(spark, lake, batch))
-
-        records = log.raw_records()
-        zones.write_raw(records, lake)
-        survivors = log.verdicts.where("survives").select(*DAY_KEY)
-        stage(spark, lake, survivors)
-
-        valid = typed_records(raw_of_days(spark, lake, survivors))
-        totals = valid.groupBy(*DAY_KEY).agg(
-            F.count(F.when(F.col("reason").isNull(), True)).alias("records"),
-            F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("price")).cast("long")), F.lit(0))
-            .cast("long").alias("revenue"),
-            F.count("reason").alias("invalid"),
-        )
-        replace_partitions(totals, _totals(lake), "parquet", DAY_KEY)
-    finally:
-        batch.unpersist()
+    batch = batch.select(*ANSWER_COLUMNS)
+    replace_partitions(
+        batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"],
+        cluster=False,
+    )
+    touched = Scratch(spark, "touched-days").save(batch.select("source", "ds").distinct())
+    log = AnswerLog(spark, None, frame=_touched_answers(spark, lake, batch, touched))
+    zones.write_raw(log.raw_records(), lake)
+    outcome = stage(spark, lake, log.verdicts.where("survives").select(*DAY_KEY))
+    totals = outcome.select(*DAY_KEY, (F.col("records") - F.col("invalid_records")).alias("records"), "revenue", F.col("invalid_records").alias("invalid"))
+    # One folder a batch, not one a day: a day's totals are a single row.
+    replace_partitions(totals.withColumn("batch_id", F.lit(batch_id)), _totals(lake), "parquet", ["batch_id"])
 
 
 def run_incremental(spark: SparkSession, answers: DataFrame, lake: Lake, checkpoint: str) -> None:
@@ -91,13 +78,15 @@ def run_incremental(spark: SparkSession, answers: DataFrame, lake: Lake, checkpo
 
 
 def _day_totals(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The totals of each day as the last batch that touched it left them."""
     try:
-        df = spark.read.schema("records long, revenue long, invalid long, source string, ds date").parquet(_totals(lake))
+        df = spark.read.schema("source string, ds date, records long, revenue long, invalid long, batch_id long").parquet(_totals(lake))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], "source string, ds date, records long, revenue long, invalid long")
-    return df
+    latest = F.max_by(F.struct("records", "revenue", "invalid"), "batch_id")
+    return df.groupBy(*DAY_KEY).agg(latest.alias("t")).select(*DAY_KEY, "t.*")
 
 
 def read_day_totals(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -193,6 +193,16 @@ def test_store_revenue_whichever_side_comes_first(spark, data_root, tmp_path):
         assert_matches_sql(rs.read_store_revenue(spark, target), root, rs.STORE_REVENUE_STREAM_SQL)
 
 
+def test_totals_of_a_batch_are_stored_together(spark, sf001, tmp_path):
+    answers = spark.read.parquet(f"{sf001}/api_responses.parquet").where("ds < '2022-09-01'")
+    lake = Lake(str(tmp_path / "lake"))
+    for batch in (0, 1):  # a day that is touched again keeps one row
+        ss.process_answers(spark, lake, answers, batch)
+    totals = ss.read_day_totals(spark, lake)
+    assert totals.count() == totals.select("source", "ds").distinct().count() > 1
+    assert len(list((tmp_path / "lake" / "day_totals").rglob("*.parquet"))) == 2
+
+
 def test_new_rentals_are_merged_once(spark, tmp_path, monkeypatch):
     """Rentals made up for the test; the second batch joins two visits of the first."""
     import datetime as dt
