@@ -55,10 +55,8 @@ def _touched_answers(spark: SparkSession, lake: Lake, batch: DataFrame, touched:
 def process_answers(spark: SparkSession, lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of answers to the lake."""
     batch = batch.select(*ANSWER_COLUMNS)
-    replace_partitions(
-        batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"],
-        cluster=False,
-    )
+    # Brought together by day, so that the answers of a day lie in one file however they arrive.
+    replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), _landed(lake), "parquet", ["source", "ds", "batch_id"])
     touched = Scratch(spark, "touched-days").save(batch.select("source", "ds").distinct())
     log = AnswerLog(spark, None, frame=_touched_answers(spark, lake, batch, touched))
     zones.write_raw(log.raw_records(), lake)

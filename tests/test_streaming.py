@@ -193,6 +193,14 @@ def test_store_revenue_whichever_side_comes_first(spark, data_root, tmp_path):
         assert_matches_sql(rs.read_store_revenue(spark, target), root, rs.STORE_REVENUE_STREAM_SQL)
 
 
+def test_answers_of_a_day_land_together(spark, sf001, tmp_path):
+    answers = spark.read.parquet(f"{sf001}/api_responses.parquet").where("ds < '2022-09-01'")
+    lake = Lake(str(tmp_path / "lake"))
+    ss.process_answers(spark, lake, answers.repartition(6), 0)
+    days = list((tmp_path / "lake" / "answers").glob("source=*/ds=*/batch_id=0"))
+    assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
 def test_totals_of_a_batch_are_stored_together(spark, sf001, tmp_path):
     answers = spark.read.parquet(f"{sf001}/api_responses.parquet").where("ds < '2022-09-01'")
     lake = Lake(str(tmp_path / "lake"))
