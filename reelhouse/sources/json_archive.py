@@ -5,8 +5,9 @@ a text or deep inside an object.  The file is read as the pieces between
 its closing braces, which are short however the array is laid out.  Each
 piece is summed up by its quotes and its brackets, once as if it began
 outside a text and once as if inside.  Running sums of these, first within
-every block and then over the blocks, tell where each object of the array
-ends.  No task holds more than a block.
+stretches of a few thousand pieces and then over the stretches, tell where
+each object of the array ends.  Tasks get about 16 MB of the file each,
+however long it is.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from reelhouse.session import Scratch
 _BLANK = r"[ \t\r\n]"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
+_STRETCH_BITS, _TASK_BYTES = 12, 1 << 24
 
 
 def _levels(text: Column) -> Column:
@@ -28,10 +30,16 @@ def _levels(text: Column) -> Column:
 
 
 def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """(block, line, value, quotes, outside, inside): the file's pieces in order, each counted with its closing brace."""
+    """(block, line, value, quotes, outside, inside): the file's pieces in order, each counted with its closing brace.
+
+    ``block`` is a stretch of up to 4,096 pieces within one of the file's blocks.
+    """
     bare = F.regexp_replace(F.concat("value", F.lit("}")), r"(?s)\\.", "")
-    return spark.read.option("lineSep", "}").text(path).select(
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value",
+    pieces = spark.read.option("lineSep", "}").text(path).select(
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"), "value"
+    )
+    return pieces.select(
+        F.struct("start", F.shiftright("line", _STRETCH_BITS).alias("stretch")).alias("block"), "line", "value",
         F.length(F.regexp_replace(bare, '[^"]', "")).alias("quotes"),
         _levels(bare).alias("outside"), _levels(F.regexp_replace(bare, r'\A[^"]*("|\z)', "")).alias("inside"),
     )
@@ -43,7 +51,7 @@ def _running(pieces: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     quotes = F.coalesce(F.sum("quotes").over(before), F.lit(0))
     if starts is None:
         return pieces.withColumn("quoted", quotes % 2 == 1)
-    return pieces.join(starts, "block").withColumn("quoted", (quotes + F.col("quotes_before")) % 2 == 1)
+    return pieces.join(F.broadcast(starts), "block").withColumn("quoted", (quotes + F.col("quotes_before")) % 2 == 1)
 
 
 def _with_ends(pieces: DataFrame, starts: DataFrame) -> DataFrame:
@@ -66,8 +74,10 @@ def read_json_array(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     size = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).getLen()
     pieces = scratch.save(_read_pieces(spark, path))
-    marks = pieces.drop("value")
-    # One row per block of the file from here on: few enough for a window over all of them.
+    # Spark would choose tasks by compressed size, which says little of the memory that such rows take.
+    tasks = size // _TASK_BYTES + 1
+    marks = pieces.drop("value").repartition(tasks, "block")
+    # One row per stretch of the file from here on: few enough for a window over all of them.
     sums = _running(marks).groupBy("block").agg(
         F.sum("quotes").alias("quotes"),
         F.sum(F.when(F.col("quoted"), F.col("inside")).otherwise(F.col("outside"))).alias("outside"),
@@ -90,10 +100,10 @@ def read_json_array(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
     firsts = counts.select("block", F.coalesce(F.sum("ends").over(before), F.lit(0)).alias("first"))
     earlier = Window.partitionBy("block").orderBy("line").rowsBetween(*_BEFORE)
     # A piece belongs to the object after all those that are complete before it.
-    owned = _with_ends(pieces, starts).join(firsts, "block").withColumn(
+    owned = _with_ends(pieces.repartition(tasks, "block"), starts).join(F.broadcast(firsts), "block").withColumn(
         "position", F.col("first") + F.coalesce(F.sum("ends").over(earlier), F.lit(0))
     )
-    texts = owned.groupBy("position").agg(
+    texts = owned.select("position", "block", "line", "value", "ends").repartition(tasks, "position").groupBy("position").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "line", "value"))), lambda p: p.value), "}").alias("text"),
         F.max("ends").alias("ends"),
     )

@@ -4,7 +4,9 @@ import json
 import pytest
 
 from reelhouse.jobs.sales_archive import load_sales_archive
+from reelhouse.session import Scratch
 from reelhouse.sinks.zones import Lake, read_raw
+from reelhouse.sources import json_archive
 
 # Made up for the test: texts with all that could mislead a reader of brackets and quotes.
 TEXTS = ["plain", 'a "quoted" }, {', "[[[", "]}", "\\", '\\"}', "}" * 40, "", "é }\n{", "{\"source\": 1}", '"']
@@ -47,6 +49,16 @@ def test_blocks_give_every_record_in_its_place(spark, small_blocks, tmp_path, in
     ]
 
 
+def test_tasks_hold_a_set_share_of_the_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(json_archive, "_TASK_BYTES", 1000)
+    monkeypatch.setattr(json_archive, "_STRETCH_BITS", 2)  # four pieces a stretch
+    rows, path = archive(60), tmp_path / "archive.json"
+    path.write_text(json.dumps(rows, ensure_ascii=False), encoding="utf-8")
+    found = json_archive.read_json_array(spark, str(path), Scratch(spark, "archive-test"))
+    assert found.rdd.getNumPartitions() > path.stat().st_size // 1000
+    assert [json.loads(r.value) for r in found.orderBy("position").collect()] == rows
+
+
 WHOLE = json.dumps(archive(4), indent=4)
 
 
