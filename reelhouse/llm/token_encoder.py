@@ -1,27 +1,27 @@
 """Token ids of whole texts through the tokenizers library, with repeated words encoded once.
 
-A text is cut only where a single space stands between two other
-characters.  No pre-token of a byte-level or word BPE vocabulary spans such
-a place, so the pieces' ids joined are the text's ids.
+A text is cut only where every byte-level or word BPE vocabulary cuts too:
+before a single space, and between Latin words, ASCII marks and line breaks.
+The pieces' ids joined are the text's ids.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from struct import pack
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words remembered in a generation; a worker holds at most two, about 80 MB.
-GENERATION = 200_000
+#: Words remembered in a generation; a worker holds at most two, about 120 MB.
+GENERATION = 300_000
 _LONGEST_REMEMBERED = 64
-#: Most pieces: a space and a word of Latin letters that case folding leaves single characters,
-#: perhaps with marks (an apostrophe may start a contraction), perhaps with a second word on a new line.
-_LETTERS, _MARKS = "([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)", r"([!-&(-/:-@\[-`{-~]*)"
-_WORD = re.compile(rf" {_LETTERS}{_MARKS}(?:\n{_LETTERS}{_MARKS})?")
+#: Latin letters that case folding leaves single characters, and ASCII marks but the apostrophe, which may start a contraction.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-&(-/:-@\[-`{-~"
+#: A word or a run of marks with the space or line break before it; else all up to the next space.
+_PIECE = re.compile(rf"[ \n]?[{_LETTERS}]++(?=[{_MARKS} \n]|\Z)| ?[{_MARKS}]++(?=[{_LETTERS} \n]|\Z)| ?[^ ]+| ")
+_WORD = re.compile(rf"([ \n]?)([{_LETTERS}]+)")
 #: Byte-level vocabularies write each byte as a character: printable Latin-1 as itself, the others from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -54,7 +54,7 @@ class _NotByWords(Exception):
 
 
 class _Pieces(dict):
-    """Ids (little-endian unsigned 32-bit) of a piece that follows a space."""
+    """Ids (little-endian unsigned 32-bit) of a piece, with the space or line break that it begins with."""
 
     def __init__(self, encode):
         super().__init__()
@@ -62,9 +62,9 @@ class _Pieces(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
+        if piece[-1].isspace() or piece[0] == " " and piece[1].isspace():
             raise _NotByWords
-        ids = self.older.get(piece) or self.encode(" " + piece)
+        ids = self.older.get(piece) or self.encode(piece)
         if len(piece) <= _LONGEST_REMEMBERED:
             if len(self) >= GENERATION:  # words in use move on, the others go with their generation
                 self.older = dict(self)
@@ -87,8 +87,7 @@ class TextEncoder:
         self.space = self.split(" a")[0][0][:-1]
         self.line_break = [token for token, _ in self.split(self.normalize("a\nb"))[1:-1]]
         self.fold = str.lower if self.normalize("A") == "a" else str
-        self.marks = lru_cache(10_000)(lambda marks: self._ids([marks]) if marks else b"")
-        self.after_space = _Pieces(self._piece)
+        self.pieces = _Pieces(self._piece)
 
     def _ids(self, tokens: list[str]) -> bytes:
         ids = [found.id for token in tokens for found in self.model.tokenize(token)]
@@ -98,16 +97,13 @@ class TextEncoder:
         word = _WORD.fullmatch(piece)
         if not word:
             return self._ids([token for token, _ in self.split(self.normalize(piece))])
-        first, marks, second, more_marks = word.groups()
-        folded = self.fold(first)
-        if len(folded) + 1 == len(piece) and folded == first:
-            return self._ids([self.space + self._letters(folded)])
-        ids = self.after_space[folded] + self.marks(marks)  # the bare word is often known
-        if second:
-            folded = self.fold(second)
-            ids += self._ids([*self.line_break, self._letters(folded)]) if self.space else self.after_space[folded]
-            ids += self.marks(more_marks)
-        return ids
+        before, letters = word.groups()
+        folded = self.fold(letters)
+        if folded != letters:
+            return self.pieces[before + folded]  # often known
+        if before == "\n":
+            return self._ids([*self.line_break, self._letters(letters)])
+        return self._ids([(self.space if before else "") + self._letters(letters)])
 
     def _letters(self, word: str) -> str:
         return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
@@ -115,12 +111,10 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        first, *rest = text.split(" ")
         try:
-            if first[:1].isspace() or first[-1:].isspace() or any(map(text.__contains__, self.special)):
+            if any(map(text.__contains__, self.special)):
                 raise _NotByWords
-            start = self._piece(first) if first else b""  # nothing stands before a leading space
-            return start + b"".join(map(self.after_space.__getitem__, rest))
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
         except _NotByWords:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return pack(f"<{len(ids)}I", *ids)

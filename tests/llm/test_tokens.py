@@ -24,6 +24,18 @@ def test_encoder_equals_library(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text), text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_remembered_without_their_marks(name):
+    encoder, plain = TextEncoder(tokenizer_json(name)), library_ids(name)
+    # Made up for the test: every kind of neighbour that a word, a mark or a line break may have.
+    for text in ["the word. A word, (word) word;\nword", "x.'s don't, 'tis a.'", "a\n\nb.\n", "\nline\n12 $5 a1.b2 .,", "e\u0301. e.\u0301 \u00bd, ñandú:Ω", "a\r\nb\t.c \nd"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text), text
+    encoder = TextEncoder(tokenizer_json(name))
+    encoder.encode("a word. a word, a word;\nword")
+    (known,) = [cache for cache in vars(encoder).values() if isinstance(cache, dict)]
+    assert " word" in known and not any("word" in piece and piece.strip() != "word" for piece in known)
+
+
 def test_pieces_of_odd_texts_fill_sequences(spark):
     docs, encode = odd_documents(spark), library_ids("byte_bpe_50k.json")
     pieces = pack_documents(docs, capacity=64, with_ids=True).collect()
