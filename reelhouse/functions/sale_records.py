sales_running_revenue_stream: parse each sale record once

Symptom: sales_running_revenue_stream spends most of its CPU time on turning stored record text into typed sales, and that share grows with every record.
Evidence: The plan held one from_json per sale field over the same text, as Spark narrows the schema at each field access; the two stages that type the records took about two thirds of the CPU time.
Fix: parse_sale names the default parse mode, which stops that narrowing, so that one parse gives all four fields. Odd and broken records are typed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1428 -> 1181 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.35 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 6457 -> 5030 s, shuffle 5.76 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 18.73 -> 14.04 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1486 -> 1097 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.35 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -51,7 +51,9 @@ def parse_sale(record: Column) -> Column:
     ``reason`` is NULL for a valid record, else the first failing field in
     the order client, purchase_date, product, price.
     """
-    v = F.from_json(record, _VARIANT_SALE)
+    # With no option set, Spark narrows the schema at each field access and so
+    # parses the text once per field. The default mode, named, keeps one parse.
+    v = F.from_json(record, _VARIANT_SALE, {"mode": "PERMISSIVE"})
 
     def text(name: str) -> tuple[Column, Column]:
         field = v.getField(name)

@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from reelhouse.functions.sale_records import parse_sale
 from reelhouse.jobs import sales_ingest
 from reelhouse.plans import rental_questions as q
 from reelhouse.plans import sales_reports, stock
@@ -57,6 +60,13 @@ def test_page_bodies_are_never_shuffled(spark, sf001):
     assert not re.search(r"\) (Exchange|Sort|BroadcastExchange)\s*\nInput[^\n]*\bbody#", text)
 
 
+def test_a_sale_record_is_parsed_once(spark, tmp_path):
+    spark.createDataFrame([], "record string").write.parquet(str(tmp_path / "t"))
+    sales = spark.read.parquet(str(tmp_path / "t")).select(parse_sale(F.col("record")).alias("s")).select("s.*")
+    parses = set(re.findall(r"from_json\((.*?), record#", plan(sales)))
+    assert len(parses) == 1, "one parse gives all fields, not one parse per field"
+
+
 def test_staging_reads_only_the_days_in_hand(spark, sf001, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     sales_ingest.backfill_sales_range(spark, sf001, lake=lake)

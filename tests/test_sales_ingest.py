@@ -3,7 +3,9 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from reelhouse.functions.sale_records import parse_sale
 from reelhouse.jobs import sales_ingest as si
 from reelhouse.sinks.zones import Lake, read_staged, write_raw
 from tests.oracle import assert_matches_sql
@@ -249,6 +251,26 @@ def test_quarantine_zone_keeps_reason_and_raw_record(spark, tmp_path):
     assert [r.client for r in read_staged(spark, lake).collect()] == ["Client 1"]
 
 
+def test_odd_records_are_typed_field_by_field(spark):
+    # made-up records, some of them broken on purpose
+    rest = '"purchase_date":"d","product":"p","price":1}'
+    cases = {
+        '{"client":"a",' + rest: ("a", "d", "p", 1, None),
+        '{"client":"a","client":"b",' + rest: ("b", "d", "p", 1, None),
+        '{"client":{"x":1,"x":2},' + rest: (None, "d", "p", 1, "client"),
+        '{"client":null,' + rest: (None, "d", "p", 1, "client"),
+        '{"client":"a","price":NaN,"product":"p","purchase_date":"d"}': ("a", "d", "p", None, "price"),
+        '{"client":"a"}': ("a", None, None, None, "purchase_date"),
+        '{"client":"a","purchase_date":"d","pro': (None, None, None, None, "client"),
+        "[1]": (None, None, None, None, "client"),
+        "": (None, None, None, None, "client"),
+        None: (None, None, None, None, "client"),
+    }
+    records = spark.createDataFrame([(text,) for text in cases], "record string")
+    typed = records.select("record", parse_sale(F.col("record")).alias("s")).select("record", "s.*").collect()
+    assert {r.record: tuple(r)[1:] for r in typed} == cases
+
+
 def test_published_range_replaces_each_day_on_its_own(spark, tmp_path):
     log = LogBuilder()
     for source in ("src1", "src2"):
