@@ -67,6 +67,11 @@ def test_a_sale_record_is_parsed_once(spark, tmp_path):
     assert len(parses) == 1, "one parse gives all fields, not one parse per field"
 
 
+def test_quarantine_parses_the_raw_zone_once(spark, sf001, tmp_path):
+    sales = sales_ingest.stage_sales_quarantine(spark, sf001, lake=str(tmp_path / "lake"))
+    assert "from_json" not in plan(sales), "the typed rows are stored, not made again for the caller"
+
+
 def test_staging_reads_only_the_days_in_hand(spark, sf001, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     sales_ingest.backfill_sales_range(spark, sf001, lake=lake)
