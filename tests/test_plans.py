@@ -72,6 +72,14 @@ def test_quarantine_parses_the_raw_zone_once(spark, sf001, tmp_path):
     assert "from_json" not in plan(sales), "the typed rows are stored, not made again for the caller"
 
 
+def test_staging_parses_the_raw_zone_once(spark, sf001, tmp_path, monkeypatch):
+    plans, write = [], sales_ingest.zones.write_staged
+    monkeypatch.setattr(sales_ingest.zones, "write_staged", lambda sales, lake: (plans.append(plan(sales)), write(sales, lake)))
+    sales_ingest.backfill_sales_range(spark, sf001, lake=str(tmp_path / "lake"))
+    assert len(plans) == 1
+    assert "from_json" not in plans[0], "the typed rows are stored, not made again for the staged zone"
+
+
 def test_staging_reads_only_the_days_in_hand(spark, sf001, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     sales_ingest.backfill_sales_range(spark, sf001, lake=lake)
